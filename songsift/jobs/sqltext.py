@@ -24,4 +24,4 @@ def quoted_metrics(prefix: str = "", fmt: str = "{c}") -> str:
 
 def line_fields_sql(value: str = "value") -> str:
     """DuckDB field list of a tab-separated line, trailing tabs removed."""
-    return f"string_split(regexp_replace({value}, '\\t+$', ''), chr(9))"
+    return f"string_split(regexp_replace({value}, '\\t+\\z', ''), chr(9))"

@@ -24,7 +24,7 @@ REASON_COL = "_reject_reason"
 def line_fields(value: Column | str = "value") -> Column:
     """The field array of a line: trailing tabs removed, split at each tab."""
     col = F.col(value) if isinstance(value, str) else value
-    return F.split(F.regexp_replace(col, "\t+$", ""), SEPARATOR, -1)
+    return F.split(F.regexp_replace(col, "\t+\\z", ""), SEPARATOR, -1)
 
 
 def field(fields: Column, index: int) -> Column:
