@@ -10,7 +10,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songsift.functions.queryid import query_id
 from songsift.jobs.sqltext import duckdb_query_id, quoted_metrics
+from songsift.operators.relational import asc, desc, top_per_group
 from songsift.plans import log_reports, query_features
 from songsift.schemas import METRICS
 from songsift.sources import days as day_scan
@@ -150,10 +152,10 @@ def query_features_backfill(spark: SparkSession, root: str, first_end: str = "20
                             last_end: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
     """Query features for every end date of a range, with an ``end_date`` column.
 
-    Each date's window is independent.  The log is read once: every record is
-    fanned out to the end dates whose window holds its day (``days`` copies at
-    most), and the per-date features are one grouped computation keyed by
-    ``end_date``, so the whole range costs one pass rather than one per date.
+    Each date's window is independent.  The log is read once and reduced to
+    per-day sums per (q, id); only those daily partial sums are fanned out to
+    the end dates whose window holds their day (``days`` copies at most), so
+    the whole range costs one pass over the log rather than one per date.
     """
     first = _dt.date.fromisoformat(str(first_end))
     last = _dt.date.fromisoformat(str(last_end))
@@ -163,19 +165,20 @@ def query_features_backfill(spark: SparkSession, root: str, first_end: str = "20
         raise ValueError("days must be >= 1")
     logs = read_action_log(spark, root).where(
         F.col("dt").between(F.lit(first - _dt.timedelta(days=int(days) - 1)), F.lit(last)))
+    return backfill_features(logs, first, last, int(days))
+
+
+def backfill_features(logs: DataFrame, first: _dt.date, last: _dt.date, days: int) -> DataFrame:
+    """Query features per end date from ``first`` to ``last`` over ``days``-day windows."""
+    flat = query_features.flatten_counters(logs)
+    daily = flat.groupBy("dt", "q", "id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in METRICS])
     ends = F.sequence(F.greatest(F.col("dt"), F.lit(first)),
-                      F.least(F.date_add(F.col("dt"), int(days) - 1), F.lit(last)))
-    fanned = logs.select(F.explode(ends).alias("end_date"), "dt", "id", "q", "anttypes")
-    return backfill_features(fanned)
-
-
-def backfill_features(fanned: DataFrame) -> DataFrame:
-    """Query features per ``end_date`` of log rows already tagged with their end dates."""
-    from songsift.operators.relational import asc, desc, top_per_group
-    from songsift.functions.queryid import query_id
-    flat = fanned.select("end_date", "q", "id", *[
-        F.coalesce(F.col("anttypes")[m], F.lit(0.0)).alias(m) for m in METRICS])
-    means = flat.groupBy("end_date", "q", "id").agg(*[F.avg(m).alias(m) for m in METRICS])
+                      F.least(F.date_add(F.col("dt"), days - 1), F.lit(last)))
+    fanned = daily.select(F.explode(ends).alias("end_date"), "q", "id", "n", *METRICS)
+    sums = fanned.groupBy("end_date", "q", "id").agg(
+        F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in METRICS])
+    means = sums.select("end_date", "q", "id", *[(F.col(m) / F.col("n")).alias(m) for m in METRICS])
     best = top_per_group(means, ["end_date", "q"], [*desc("total"), *asc("id")])
     keyed = best.withColumn("queryid", query_id("q"))
     unique = top_per_group(keyed, ["end_date", "queryid"], [*desc("total"), *asc("q")])
