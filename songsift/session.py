@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for day arithmetic on timestamps, AQE for
@@ -34,17 +37,28 @@ def build_session(master: str | None = None, app_name: str = "songsift",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it, so it must be
-    a location every executor can reach (HDFS, S3, a shared mount).
+    Jobs that cut lineage or keep streaming state write below it, so on a
+    cluster it must be a location every executor can reach (HDFS, S3, a
+    shared mount).  Only a local-mode session, where the one machine is the
+    whole cluster, gets a fresh temporary folder when the setting is unset.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="songsift-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unique folder name below the checkpoint folder for one run."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` only when none is set."""
     if not spark.conf.get("spark.checkpoint.dir", None):
