@@ -10,9 +10,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songsift.functions.queryid import query_id
 from songsift.jobs.sqltext import duckdb_query_id, quoted_metrics
-from songsift.operators.relational import asc, desc, top_per_group
 from songsift.plans import log_reports, query_features
 from songsift.schemas import METRICS
 from songsift.sources import days as day_scan
@@ -170,20 +168,11 @@ def query_features_backfill(spark: SparkSession, root: str, first_end: str = "20
 
 def backfill_features(logs: DataFrame, first: _dt.date, last: _dt.date, days: int) -> DataFrame:
     """Query features per end date from ``first`` to ``last`` over ``days``-day windows."""
-    flat = query_features.flatten_counters(logs)
-    daily = flat.groupBy("dt", "q", "id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in METRICS])
+    daily = query_features.daily_counter_sums(logs)
     ends = F.sequence(F.greatest(F.col("dt"), F.lit(first)),
                       F.least(F.date_add(F.col("dt"), days - 1), F.lit(last)))
     fanned = daily.select(F.explode(ends).alias("end_date"), "q", "id", "n", *METRICS)
-    sums = fanned.groupBy("end_date", "q", "id").agg(
-        F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in METRICS])
-    means = sums.select("end_date", "q", "id", *[(F.col(m) / F.col("n")).alias(m) for m in METRICS])
-    best = top_per_group(means, ["end_date", "q"], [*desc("total"), *asc("id")])
-    keyed = best.withColumn("queryid", query_id("q"))
-    unique = top_per_group(keyed, ["end_date", "queryid"], [*desc("total"), *asc("q")])
-    return unique.select("end_date", "id", "q", *METRICS, "queryid",
-                         F.lit(1).alias("rank"), F.lit(1).alias("rank_by_queryid"))
+    return query_features.query_action_features_from_sums(fanned, keys=("end_date",))
 
 
 def run_query_features_backfill(spark: SparkSession, root: str, output: str,

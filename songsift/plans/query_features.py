@@ -77,6 +77,32 @@ def query_action_features(logs_in_window: DataFrame, ordered: bool = True) -> Da
     return sort_by_score(out, "total", "q") if ordered else out
 
 
+def daily_counter_sums(logs: DataFrame) -> DataFrame:
+    """Records and counter sums (nulls as 0) per (dt, q, id): an additive form of
+    the log from which the means of any day window follow."""
+    flat = flatten_counters(logs)
+    return flat.groupBy("dt", "q", "id").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in METRICS])
+
+
+def query_action_features_from_sums(sums: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Query features from additive rows ``keys..., q, id, n, <counter sums>``.
+
+    Rows of one (keys, q, id) are summed, means are sums divided by records,
+    and the best item per text and the busiest text per id are kept as in
+    :func:`query_action_features`.  ``keys`` (for example an end date) make
+    independent feature tables side by side.
+    """
+    k = list(keys)
+    totals = sums.groupBy(*k, "q", "id").agg(F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in METRICS])
+    means = totals.select(*k, "q", "id", *[(F.col(m) / F.col("n")).alias(m) for m in METRICS])
+    best = top_per_group(means, [*k, "q"], [*desc("total"), *asc("id")])
+    keyed = best.withColumn("queryid", query_id("q"))
+    unique = top_per_group(keyed, [*k, "queryid"], [*desc("total"), *asc("q")])
+    return unique.select(*k, "id", "q", *METRICS, "queryid",
+                         F.lit(1).alias("rank"), F.lit(1).alias("rank_by_queryid"))
+
+
 def query_top_items(means: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best items per query id by mean total, ties to the smaller id.
 
