@@ -14,7 +14,7 @@ from songsift.jobs.search_log import (DEFAULT_DAYS, DEFAULT_END_DATE, QUERY_ACTI
 from songsift.jobs.sqltext import line_fields_sql, quoted_metrics
 from songsift.plans import quality, training, users
 from songsift.sources.sinks import write_csv
-from songsift.sources.tables import read_table
+from songsift.sources.tables import read_table, spread_small_input
 
 
 def _lines(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,12 +89,12 @@ def cohort_user_genders(spark: SparkSession, root: str) -> DataFrame:
 
 def user_tag_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Taste vector of each well-formed user tag line."""
-    return users.tag_vectors(_lines(spark, root, "user_tag_lines"), "uid").rows
+    return users.tag_vectors(spread_small_input(_lines(spark, root, "user_tag_lines")), "uid").rows
 
 
 def song_tag_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Tag vector of each well-formed song tag line, keyed by ``song_id`` text."""
-    return users.tag_vectors(_lines(spark, root, "song_tag_lines"), "song_id").rows
+    return users.tag_vectors(spread_small_input(_lines(spark, root, "song_tag_lines")), "song_id").rows
 
 
 def cohort_user_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songsift.jobs.sqltext import line_fields_sql
 from songsift.jobs.training import _CLASS
 from songsift.plans import users
-from songsift.sources.tables import read_table
+from songsift.sources.tables import read_table, spread_small_input
 
 
 def client_case_disagreement(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +27,7 @@ def profile_gender_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def user_top_tags(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The strongest taste tags of each user tag line."""
-    return users.user_top_tags(read_table(spark, root, "user_tag_lines"), n)
+    return users.user_top_tags(spread_small_input(read_table(spark, root, "user_tag_lines")), n)
 
 
 _F = line_fields_sql()

@@ -49,6 +49,18 @@ def scan_csv(spark: SparkSession, path: str | list[str],
     return reader.csv(path)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    Used before CPU-heavy per-row work (such as parsing tag lists).  Only a
+    small or unsplittable input yields so few partitions; it is spread
+    round-robin at little cost.  Large inputs already have more partitions
+    than cores and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_action_log(spark: SparkSession, root: str) -> DataFrame:
     """The search-action log of a table folder."""
     return read_table(spark, root, "action_log")
