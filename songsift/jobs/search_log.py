@@ -201,18 +201,24 @@ def run_query_features_backfill(spark: SparkSession, root: str, output: str,
 
 _M = quoted_metrics()
 
-QUERY_ACTION_FEATURES_SQL = f"""
+def query_action_features_sql(lo: str, hi: str, ordered: bool = True) -> str:
+    """DuckDB statement of the query features over log days ``lo`` to ``hi``."""
+    order = "ORDER BY total DESC, q ASC NULLS LAST" if ordered else ""
+    return f"""
 WITH w AS (
   SELECT q, id, {quoted_metrics('anttypes.', 'coalesce({c}, 0)::DOUBLE AS "{m}"')}
-  FROM action_log WHERE dt BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'),
+  FROM action_log WHERE dt BETWEEN DATE '{lo}' AND DATE '{hi}'),
 m AS (SELECT q, id, {quoted_metrics('', 'avg({c}) AS "{m}"')} FROM w GROUP BY q, id),
 b AS (SELECT *, row_number() OVER (PARTITION BY q ORDER BY total DESC, id ASC NULLS LAST) AS rn FROM m),
 k AS (SELECT id, q, {_M}, {duckdb_query_id('q')} AS queryid FROM b WHERE rn = 1),
 u AS (SELECT *, row_number() OVER (PARTITION BY queryid ORDER BY total DESC, q ASC NULLS LAST) AS rn2 FROM k)
 SELECT id, q, {_M}, queryid, 1 AS rank, 1 AS rank_by_queryid
-FROM u WHERE rn2 = 1 ORDER BY total DESC, q ASC NULLS LAST
+FROM u WHERE rn2 = 1 {order}
 """
 
+
+QUERY_ACTION_FEATURES_SQL = query_action_features_sql("2024-03-25", "2024-03-31")
+
 QUERY_ITEM_MEANS_SQL = f"""
 SELECT q, id, count(*) AS n, {quoted_metrics('anttypes.', 'avg(coalesce({c}, 0)::DOUBLE) AS "{m}"')}
 FROM action_log WHERE dt BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'
@@ -286,3 +292,51 @@ SELECT dt, id, q, {quoted_metrics('anttypes.', '{c} AS "{m}"')}, arrived_at,
        arrived_at >= CAST(dt + 1 AS TIMESTAMP) AT TIME ZONE 'UTC' AS late
 FROM d
 """
+
+QUERY_TOP_ITEMS_SQL = f"""
+WITH m AS ({QUERY_ITEM_MEANS_SQL}),
+k AS (SELECT q, id, total, {duckdb_query_id('q')} AS queryid FROM m
+      WHERE q IS NOT NULL AND id IS NOT NULL),
+p AS (SELECT *, row_number() OVER (PARTITION BY queryid, id ORDER BY total DESC, q) AS rn FROM k),
+r AS (SELECT queryid, id, total,
+             row_number() OVER (PARTITION BY queryid ORDER BY total DESC, id) AS rank
+      FROM p WHERE rn = 1)
+SELECT queryid, id, total, CAST(rank AS INTEGER) AS rank FROM r WHERE rank <= 10
+"""
+
+QUERY_FEATURE_DRIFT_SQL = f"""
+WITH a AS ({query_action_features_sql('2024-03-25', '2024-03-31', False)}),
+b AS ({query_action_features_sql('2024-03-18', '2024-03-24', False)})
+SELECT coalesce(a.queryid, b.queryid) AS queryid, a.total AS total_now, b.total AS total_prev,
+       a.total - b.total AS change
+FROM a FULL OUTER JOIN b ON a.queryid IS NOT DISTINCT FROM b.queryid
+"""
+
+TRENDING_QUERIES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM action_log
+           WHERE q IS NOT NULL AND dt BETWEEN DATE '2024-03-24' AND DATE '2024-03-31'),
+v AS (SELECT dt, {duckdb_query_id('q')} AS queryid, count(*) AS rows FROM d GROUP BY ALL),
+p AS (SELECT queryid,
+             CAST(sum(CASE WHEN dt = DATE '2024-03-31' THEN rows ELSE 0 END) AS BIGINT) AS today,
+             sum(CASE WHEN dt < DATE '2024-03-31' THEN rows ELSE 0 END) / 7.0 AS base
+      FROM v GROUP BY queryid),
+s AS (SELECT queryid, today, base, (today + 1) / (base + 1) AS score FROM p WHERE today >= 5)
+SELECT queryid, today, base, score,
+       CAST(row_number() OVER (ORDER BY score DESC, queryid) AS INTEGER) AS rank
+FROM s ORDER BY score DESC, queryid LIMIT 100
+"""
+
+QUERY_FEATURES_BACKFILL_SQL = f"""
+WITH e AS (SELECT CAST(d AS DATE) AS end_date
+           FROM generate_series(DATE '2024-01-07', DATE '2024-03-31', INTERVAL 1 DAY) AS t(d)),
+w AS (SELECT e.end_date, l.q, l.id,
+             {quoted_metrics('l.anttypes.', 'coalesce({c}, 0)::DOUBLE AS "{m}"')}
+      FROM e JOIN action_log l ON l.dt BETWEEN e.end_date - 6 AND e.end_date),
+m AS (SELECT end_date, q, id, {quoted_metrics('', 'avg({c}) AS "{m}"')} FROM w GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY end_date, q
+                                  ORDER BY total DESC, id ASC NULLS LAST) AS rn FROM m),
+k AS (SELECT end_date, id, q, {_M}, {duckdb_query_id('q')} AS queryid FROM b WHERE rn = 1),
+u AS (SELECT *, row_number() OVER (PARTITION BY end_date, queryid
+                                  ORDER BY total DESC, q ASC NULLS LAST) AS rn2 FROM k)
+SELECT end_date, id, q, {_M}, queryid, 1 AS rank, 1 AS rank_by_queryid FROM u WHERE rn2 = 1
+"""
