@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songsift.plans import catalog
 from songsift.sources.sinks import write_json
-from songsift.sources.tables import read_table
+from songsift.sources.tables import read_artist_feed, read_table
 
 DEFAULT_NOW = "2024-03-31T12:00:00+00:00"
 
@@ -34,7 +34,7 @@ def write_recent_albums(spark: SparkSession, root: str, output: str, now: str =
 
 def artist_aliases(spark: SparkSession, root: str) -> DataFrame:
     """Name and aliases of every valid ADD record of the artist feed."""
-    return catalog.artist_aliases(read_table(spark, root, "artist_feed"))
+    return catalog.artist_aliases(read_artist_feed(spark, root))
 
 
 def write_artist_aliases(spark: SparkSession, root: str, output: str) -> None:
@@ -54,7 +54,14 @@ def write_song_durations(spark: SparkSession, root: str, output: str) -> None:
 
 def artist_alias_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The current artist table: the change feed replayed as upserts and deletes."""
-    return catalog.current_artists(read_table(spark, root, "artist_feed"))
+    return catalog.current_artists(read_artist_feed(spark, root))
+
+
+def run_artist_alias_upsert(spark: SparkSession, root: str, table: str) -> int:
+    """Merge the feed into the persistent alias table at ``table`` (keyed by ID);
+    returns the version written.  Merging the same records again changes nothing."""
+    from songsift.streaming.artists import upsert_feed
+    return upsert_feed(spark, table, read_artist_feed(spark, root))
 
 
 def artist_alias_index(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +93,7 @@ def orphan_catalog_references(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue references that point at nothing."""
     return catalog.orphan_catalog_references(
         read_table(spark, root, "song"), read_table(spark, root, "audio"),
-        read_table(spark, root, "album"), read_table(spark, root, "artist_feed"))
+        read_table(spark, root, "album"), read_artist_feed(spark, root))
 
 
 def album_release_calendar(spark: SparkSession, root: str) -> DataFrame:

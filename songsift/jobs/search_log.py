@@ -14,7 +14,7 @@ from songsift.jobs.sqltext import duckdb_query_id, quoted_metrics
 from songsift.plans import log_reports, query_features
 from songsift.schemas import METRICS
 from songsift.sources import days as day_scan
-from songsift.sources.sinks import publish, write_parquet, write_sorted_csv
+from songsift.sources.sinks import FileSystem, is_complete, publish, write_parquet, write_sorted_csv
 from songsift.sources.tables import read_action_log
 
 DEFAULT_END_DATE = "2024-03-31"
@@ -180,20 +180,38 @@ def run_query_features_backfill(spark: SparkSession, root: str, output: str,
                                 days: int = DEFAULT_DAYS) -> list[str]:
     """Write one ``end_date=...`` partition per date, each published atomically.
 
-    Dates already complete are skipped, so a stopped backfill resumes at the
-    first incomplete date and a rerun leaves identical data.  Returns the
-    dates written by this run.
+    The log of the whole range is read once and reduced to daily sums per
+    (day, text, item), stored below the shared checkpoint folder; each date's
+    features are then computed from the sums of its own window.  Dates already
+    complete are skipped, so a stopped backfill resumes at the first
+    incomplete date and a rerun leaves identical data.  Returns the dates
+    written by this run.
     """
+    from songsift.session import scratch_path
     first = _dt.date.fromisoformat(str(first_end))
     last = _dt.date.fromisoformat(str(last_end))
-    written = []
+    n = int(days)
+    out = output.rstrip("/")
+    pending = []
     d = first
     while d <= last:
-        target = f"{output.rstrip('/')}/end_date={d.isoformat()}"
-        features = query_action_features(spark, root, d, days, skip_missing=True, ordered=False)
-        if publish(spark, lambda path, f=features: write_parquet(f, path), target):
-            written.append(d.isoformat())
+        if not is_complete(spark, f"{out}/end_date={d.isoformat()}"):
+            pending.append(d)
         d += _dt.timedelta(days=1)
+    if not pending:
+        return []
+    lo = pending[0] - _dt.timedelta(days=n - 1)
+    logs = read_action_log(spark, root).where(F.col("dt").between(F.lit(lo), F.lit(pending[-1])))
+    sums_path = scratch_path(spark, "backfill-daily-sums")
+    query_features.daily_counter_sums(logs).write.partitionBy("dt").parquet(sums_path)
+    sums = spark.read.parquet(sums_path)
+    written = []
+    for d in pending:
+        window = sums.where(F.col("dt").between(F.lit(d - _dt.timedelta(days=n - 1)), F.lit(d)))
+        features = query_features.query_action_features_from_sums(window.drop("dt"))
+        if publish(spark, lambda path, f=features: write_parquet(f, path), f"{out}/end_date={d.isoformat()}"):
+            written.append(d.isoformat())
+    FileSystem(spark, sums_path).delete_own(sums_path)
     return written
 
 

@@ -73,6 +73,13 @@ def samples_with_features(spark: SparkSession, root: str, end_date: str = DEFAUL
         query_action_features(spark, root, end_date, days, skip_missing, ordered=False))
 
 
+def write_samples_with_features(spark: SparkSession, root: str, output: str,
+                                end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS,
+                                skip_missing: bool = False) -> None:
+    """Replace ``output`` with the training table as CSV with header."""
+    write_csv(samples_with_features(spark, root, end_date, days, skip_missing), output)
+
+
 def cohort_user_clients(spark: SparkSession, root: str) -> DataFrame:
     """Case-insensitive platform of each distinct sample user, ``other`` if unknown."""
     folded = users.user_client_features(_lines(spark, root, "client_lines"), ignore_case=True).rows
@@ -80,6 +87,14 @@ def cohort_user_clients(spark: SparkSession, root: str) -> DataFrame:
         training.sample_user_cohort(_lines(spark, root, "sample_lines")), folded)
 
 
+def write_cohort_user_clients(spark: SparkSession, root: str, output: str,
+                              quarantine: str | None = None) -> None:
+    """Replace ``output`` with the cohort platforms; malformed client lines go to ``quarantine``."""
+    write_csv(cohort_user_clients(spark, root), output)
+    if quarantine:
+        write_csv(users.client_rows(_lines(spark, root, "client_lines")).rejects, quarantine)
+
+
 def cohort_user_genders(spark: SparkSession, root: str) -> DataFrame:
     """Gender rows of each distinct sample user; a miss yields ``(null, '0')``."""
     return training.cohort_user_genders(
@@ -121,6 +136,22 @@ def cohort_query_song_tags(spark: SparkSession, root: str, end_date: str = DEFAU
         song_tag_vectors(spark, root))
 
 
+def write_cohort_user_genders(spark: SparkSession, root: str, output: str) -> None:
+    """Replace ``output`` with the cohort genders as CSV with header."""
+    write_csv(cohort_user_genders(spark, root), output)
+
+
+def write_cohort_user_tags(spark: SparkSession, root: str, output: str) -> None:
+    """Replace ``output`` with the cohort taste vectors as CSV with header."""
+    write_csv(cohort_user_tags(spark, root), output)
+
+
+def write_cohort_query_actions(spark: SparkSession, root: str, output: str,
+                               end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> None:
+    """Replace ``output`` with the cohort query counters as CSV with header."""
+    write_csv(cohort_query_actions(spark, root, end_date, days), output)
+
+
 def label_rate_by_query(spark: SparkSession, root: str) -> DataFrame:
     """Impressions and positive rate per sample query id text."""
     return training.label_rate_by_query(training_samples(spark, root))

@@ -61,6 +61,10 @@ class FileSystem:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs.rename(self._p(src), self._p(dst)))
 
+    def delete_own(self, path: str) -> bool:
+        """Remove a folder this run created itself (scratch data), recursively."""
+        return bool(self._fs.delete(self._p(path), True))
+
     def mkdirs(self, path: str) -> bool:
         return bool(self._fs.mkdirs(self._p(path)))
 

@@ -62,8 +62,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 
 def read_action_log(spark: SparkSession, root: str) -> DataFrame:
-    """The search-action log of a table folder."""
-    return read_table(spark, root, "action_log")
+    """The search-action log of a table folder, read with its declared schema."""
+    return spark.read.schema(schemas.ACTION_LOG_SCHEMA).parquet(table_path(root, "action_log"))
+
+
+def read_artist_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The artist change feed of a table folder, read with its declared nested schema."""
+    return spark.read.schema(schemas.ARTIST_FEED_SCHEMA).parquet(table_path(root, "artist_feed"))
 
 
 def read_artist_feed_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:

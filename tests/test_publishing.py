@@ -91,3 +91,30 @@ def test_training_table_from_raw(spark, scratch_dir):
     assert dict(got.dtypes)["total"] == "double"
     assert got.count() == refresh.training_table_from_raw(spark, _root()).count()
     write_csv(got, os.path.join(out, "csv"), max_files=1)
+
+
+def test_training_and_cohort_writers(spark, scratch_dir):
+    root = _root()
+    out = os.path.join(scratch_dir, "swf")
+    training.write_samples_with_features(spark, root, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == training.samples_with_features(spark, root).columns
+    assert back.count() == training.samples_with_features(spark, root).count()
+    clients, bad = os.path.join(scratch_dir, "c"), os.path.join(scratch_dir, "bad")
+    training.write_cohort_user_clients(spark, root, clients, bad)
+    assert spark.read.option("header", True).csv(clients).count() == \
+        training.cohort_user_clients(spark, root).count()
+    lines = spark.read.parquet(f"{root}/client_lines.parquet").count()
+    assert spark.read.option("header", True).csv(bad).count() == \
+        lines - training.user_client_features(spark, root).count()
+
+
+def test_alias_table_merge_is_idempotent(spark, scratch_dir):
+    from songsift.jobs import catalog
+    from songsift.streaming.artists import alias_table
+    table = os.path.join(scratch_dir, "aliases")
+    catalog.run_artist_alias_upsert(spark, _root(), table)
+    first = sorted(rows_of(alias_table(spark, table)), key=str)
+    catalog.run_artist_alias_upsert(spark, _root(), table)
+    assert sorted(rows_of(alias_table(spark, table)), key=str) == first
+    assert first == sorted(rows_of(catalog.artist_alias_upsert(spark, _root())), key=str)
