@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songsift.operators.relational import (asc, desc, filter_change_feed, filter_recent,
-                                           filter_valid, top_per_group)
+                                           filter_valid, lookup_inner, project_fields,
+                                           top_per_group)
 from songsift.schemas import VALID_STATUS
 
 ALBUM_FEED_COLUMNS = ("id", "artistid", "name", "artistname", "artists", "score", "fee")
@@ -34,11 +35,8 @@ def recent_albums(albums: DataFrame, now: _dt.datetime, recent_days: int = 30,
 
 def artist_aliases(feed: DataFrame) -> DataFrame:
     """Name and alias text of every valid ``ADD`` record; the feed is filtered, not replayed."""
-    return filter_change_feed(feed, "ADD", VALID_STATUS).select(
-        F.col("dataFields.ID").alias("ID"),
-        F.col("dataFields.Name").alias("Name"),
-        F.col("dataFields.AliasKeyword").alias("AliasKeyword"),
-    )
+    return project_fields(filter_change_feed(feed, "ADD", VALID_STATUS),
+                          ["dataFields.ID", "dataFields.Name", "dataFields.AliasKeyword"])
 
 
 def valid_songs(songs: DataFrame) -> DataFrame:
@@ -49,8 +47,7 @@ def valid_songs(songs: DataFrame) -> DataFrame:
 def song_durations(songs: DataFrame, audio: DataFrame, keep_album: bool = False) -> DataFrame:
     """Duration of each valid song whose audio file exists (``songs.musicid = audio.id``)."""
     s = valid_songs(songs).select("id", "musicid", "albumid")
-    a = audio.select(F.col("id").alias("_audio_id"), "time")
-    joined = s.join(a, s["musicid"] == a["_audio_id"], "inner")
+    joined = lookup_inner(s, audio, "musicid", "id", ["time"])
     cols = ["id", "time"] + (["albumid"] if keep_album else [])
     return joined.select(*cols)
 

@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songsift.functions.queryid import query_id
-from songsift.operators.relational import asc, desc, sort_by_score, top_k_per_group, top_per_group
+from songsift.operators.features import assign_query_ids
+from songsift.operators.relational import (asc, desc, mean_by_key, resolve_id_collisions,
+                                           sort_by_score, top_k_per_group, top_per_group)
 from songsift.schemas import METRICS
 from songsift.sources.days import scan_trailing_days
 
@@ -45,9 +47,7 @@ def query_item_means(logs_in_window: DataFrame) -> DataFrame:
     """Row count and mean counters per (q, id) as stored; nulls are group values,
     null counters count as 0, repeated rows count each time."""
     flat = flatten_counters(logs_in_window)
-    return flat.groupBy("q", "id").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(m).alias(m) for m in METRICS]
-    ).select("q", "id", "n", *METRICS)
+    return mean_by_key(flat, ["q", "id"], METRICS, count_col="n").select("q", "id", "n", *METRICS)
 
 
 def top_item_per_query(means: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def query_action_features(logs_in_window: DataFrame, ordered: bool = True) -> Da
     total descending, then q.
     """
     best = top_item_per_query(query_item_means(logs_in_window))
-    keyed = best.withColumn("queryid", query_id("q"))
-    unique = top_per_group(keyed, ["queryid"], [*desc("total"), *asc("q")])
+    keyed = assign_query_ids(best, "q")
+    unique = resolve_id_collisions(keyed, "queryid", "total", "q", rank_col=None)
     out = unique.select(
         "id", "q", *METRICS, "queryid",
         F.lit(1).alias("rank"), F.lit(1).alias("rank_by_queryid"),

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songsift.operators.relational import cohort_feature_rows, cohort_lookup, fill_defaults
+from songsift.operators.relational import (attach_features, cohort_feature_rows, cohort_lookup,
+                                           distinct_keys, fill_defaults)
 from songsift.schemas import METRICS, OTHER_CLIENT, TAG_VOCABULARY, TRAINING_COLUMNS, UNKNOWN_GENDER
 from songsift.sources.lines import ParsedLines, first_field, line_fields, scan_delimited
 
@@ -38,16 +39,17 @@ def samples_with_features(samples: DataFrame, clients: DataFrame, profiles: Data
     Repeated feature keys multiply rows; a miss keeps the sample with nulls.
     Keys match as text (``007`` is not ``7``).
     """
-    out = (samples
-           .join(clients.select("uid", "client"), on="uid", how="left")
-           .join(profiles.select("uid", "gender"), on="uid", how="left")
-           .join(query_features_by_text(query_features), on="queryid", how="left"))
+    out = attach_features(samples, [
+        (clients, "uid", ["client"]),
+        (profiles, "uid", ["gender"]),
+        (query_features_by_text(query_features), "queryid", list(METRICS)),
+    ])
     return out.select(*TRAINING_COLUMNS)
 
 
 def sample_user_cohort(sample_lines: DataFrame) -> DataFrame:
     """Distinct users (text before the first tab) of all sample lines."""
-    return sample_lines.select(first_field("value").alias("uid")).distinct()
+    return distinct_keys(sample_lines.select(first_field("value").alias("uid")), "uid")
 
 
 def sample_query_cohort(sample_lines: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from songsift.functions.clients import classify_client
 from songsift.functions.codes import normalize_code
-from songsift.functions.tags import tag_scores, tag_vector_columns, valid_tag_list
+from songsift.functions.tags import valid_tag_list
+from songsift.operators.features import densify_tags
 from songsift.schemas import TAG_VOCABULARY
 from songsift.sources.lines import ParsedLines, line_fields, scan_delimited
 
@@ -101,9 +102,7 @@ def tag_vectors(tag_lines: DataFrame, key: str = "uid",
                 vocabulary: tuple[str, ...] = TAG_VOCABULARY) -> ParsedLines:
     """Dense taste vector (one float column per vocabulary tag) of each well-formed line."""
     parsed = tag_line_rows(tag_lines, key)
-    scored = parsed.rows.select(key, tag_scores("list").alias("_tags"))
-    rows = scored.select(key, *tag_vector_columns("_tags", vocabulary))
-    return ParsedLines(rows=rows, rejects=parsed.rejects)
+    return ParsedLines(rows=densify_tags(parsed.rows, "list", vocabulary), rejects=parsed.rejects)
 
 
 def user_top_tags(tag_lines: DataFrame, n: int = 3,

@@ -76,3 +76,22 @@ def scan_delimited(lines: DataFrame, fields: dict[str, int], min_fields: int,
 def read_lines(spark, path: str | list[str]) -> DataFrame:
     """Read raw text files as one ``value`` column per line."""
     return spark.read.text(path)
+
+
+def scan_delimited_file(spark, path: str | list[str], fields: dict[str, int], min_fields: int,
+                        on_malformed: str = "quarantine") -> ParsedLines | DataFrame:
+    """Read headerless tab-separated text files and name fields by position.
+
+    ``on_malformed``: ``"quarantine"`` returns rows and rejected lines,
+    ``"drop"`` returns only the rows, ``"fail"`` raises if any line is
+    malformed (one extra pass that stops at the first rejected line).
+    """
+    parsed = scan_delimited(read_lines(spark, path), fields, min_fields)
+    if on_malformed == "quarantine":
+        return parsed
+    if on_malformed == "fail" and parsed.rejects.limit(1).count():
+        bad = parsed.rejects.first()
+        raise ValueError(f"malformed line ({bad.reason}): {bad.value!r}")
+    if on_malformed not in ("fail", "drop"):
+        raise ValueError(f"unknown on_malformed: {on_malformed}")
+    return parsed.rows

@@ -96,3 +96,19 @@ def test_tag_scores_are_float(spark):
     df = tag_vectors(spark.createDataFrame([("u\t摇滚_7:0.1",)], "value string")).rows
     assert dict(df.dtypes)["摇滚_7"] == "float"
     assert df.select(F.col("`摇滚_7`")).first()[0] == pytest.approx(0.1)
+
+
+def test_scan_delimited_file_modes(spark, scratch_dir):
+    import os
+
+    from songsift.sources.lines import scan_delimited_file
+    path = os.path.join(scratch_dir, "lines.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("u1\t97\tx\t1\nu2\t98\nu3\t99\ty\t0\t\t\n")
+    fields = {"uid": 0, "queryid": 1, "label": 3}
+    parsed = scan_delimited_file(spark, path, fields, 4)
+    assert sorted(tuple(r) for r in parsed.rows.collect()) == [("u1", "97", "1"), ("u3", "99", "0")]
+    assert [r.value for r in parsed.rejects.collect()] == ["u2\t98"]
+    assert scan_delimited_file(spark, path, fields, 4, on_malformed="drop").count() == 2
+    with pytest.raises(ValueError):
+        scan_delimited_file(spark, path, fields, 4, on_malformed="fail")
