@@ -211,12 +211,12 @@ SELECT a[1] AS uid, a[2] AS queryid, a[4] AS label
 FROM (SELECT {_F} AS a FROM sample_lines) WHERE len(a) >= 4
 """
 
-_CLASS = ("coalesce(list_filter(list_transform(string_split({lst}, ','), lambda e: CASE "
+CLIENT_CLASS_SQL = ("coalesce(list_filter(list_transform(string_split({lst}, ','), lambda e: CASE "
           "WHEN starts_with(e, 'iphone') THEN 'iphone' WHEN starts_with(e, 'android') "
           "THEN 'android' END), lambda x: x IS NOT NULL)[1], 'other')")
 
 USER_CLIENT_FEATURES_SQL = f"""
-SELECT a[1] AS uid, {_CLASS.format(lst='a[2]')} AS client
+SELECT a[1] AS uid, {CLIENT_CLASS_SQL.format(lst='a[2]')} AS client
 FROM (SELECT {_F} AS a FROM client_lines) WHERE len(a) >= 2
 """
 
@@ -237,7 +237,7 @@ _USER_COHORT = "SELECT DISTINCT split_part(value, chr(9), 1) AS uid FROM sample_
 
 COHORT_USER_CLIENTS_SQL = f"""
 WITH k AS ({_USER_COHORT}),
-c AS (SELECT a[1] AS uid, {_CLASS.format(lst='lower(a[2])')} AS client
+c AS (SELECT a[1] AS uid, {CLIENT_CLASS_SQL.format(lst='lower(a[2])')} AS client
       FROM (SELECT {_F} AS a FROM client_lines) WHERE len(a) >= 2)
 SELECT k.uid, coalesce(c.client, 'other') AS client FROM k LEFT JOIN c ON c.uid = k.uid
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from songsift.jobs.sqltext import line_fields_sql
-from songsift.jobs.training import _CLASS
+from songsift.jobs.training import CLIENT_CLASS_SQL
 from songsift.plans import users
 from songsift.sources.tables import read_table, spread_small_input
 
@@ -34,15 +34,15 @@ _F = line_fields_sql()
 
 CLIENT_CASE_DISAGREEMENT_SQL = f"""
 SELECT uid, strict, folded FROM (
-  SELECT a[1] AS uid, {_CLASS.format(lst='a[2]')} AS strict,
-         {_CLASS.format(lst='lower(a[2])')} AS folded
+  SELECT a[1] AS uid, {CLIENT_CLASS_SQL.format(lst='a[2]')} AS strict,
+         {CLIENT_CLASS_SQL.format(lst='lower(a[2])')} AS folded
   FROM (SELECT {_F} AS a FROM client_lines) WHERE len(a) >= 2)
 WHERE strict <> folded
 """
 
 USER_CLIENT_CONFLICTS_SQL = f"""
 SELECT uid, count(*) AS lines, list_sort(list_distinct(list(client))) AS classes FROM (
-  SELECT a[1] AS uid, {_CLASS.format(lst='lower(a[2])')} AS client
+  SELECT a[1] AS uid, {CLIENT_CLASS_SQL.format(lst='lower(a[2])')} AS client
   FROM (SELECT {_F} AS a FROM client_lines) WHERE len(a) >= 2)
 GROUP BY uid HAVING count(DISTINCT client) >= 2
 """

@@ -123,11 +123,16 @@ def query_id_collisions(logs: DataFrame) -> DataFrame:
     return counted.where(F.col("n_texts") > 1).select("queryid", "q_lower", "n_texts")
 
 
-def clean_action_log(logs: DataFrame) -> DataFrame:
-    """The log with repeated deliveries removed, counters flattened (nulls kept),
-    the query id attached and a flag for records that arrived after their day."""
-    distinct = logs.distinct()
-    return distinct.select(
+def clean_log_columns(logs: DataFrame) -> DataFrame:
+    """Flat counters (nulls kept), the query id and the late flag of log records."""
+    return logs.select(
         "dt", "id", "q", *[F.col("anttypes")[m].alias(m) for m in METRICS], "arrived_at",
         query_id("q").alias("queryid"), is_late().alias("late"),
     )
+
+
+def clean_action_log(logs: DataFrame) -> DataFrame:
+    """The log with repeated deliveries removed (one shuffle over all columns),
+    counters flattened, the query id attached and a flag for records that
+    arrived after their day."""
+    return clean_log_columns(logs.distinct())

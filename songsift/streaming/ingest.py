@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from songsift.functions.queryid import query_id
-from songsift.plans.log_reports import is_late
-from songsift.schemas import METRICS
+from songsift.plans.log_reports import clean_log_columns
 from songsift.streaming.sources import run_to_completion
 
 LOG_COLUMNS = ["dt", "id", "q", "anttypes", "arrived_at"]
@@ -27,15 +24,8 @@ def start_action_log_ingest(stream: DataFrame, output: str, checkpoint: str,
     output exactly once across restarts.
     """
     unique = stream.withWatermark("arrived_at", dedupe_delay).dropDuplicates(LOG_COLUMNS)
-    clean = clean_columns(unique)
+    clean = clean_log_columns(unique)
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output)
               .partitionBy("dt"))
     return run_to_completion(writer, available_now)
-
-
-def clean_columns(unique: DataFrame) -> DataFrame:
-    """Flat counters, query id and late flag of already de-duplicated records."""
-    return unique.select(
-        "dt", "id", "q", *[F.col("anttypes")[m].alias(m) for m in METRICS], "arrived_at",
-        query_id("q").alias("queryid"), is_late().alias("late"))
