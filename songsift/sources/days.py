@@ -91,3 +91,46 @@ def day_paths(root: str, window: list[_dt.date], layout: str = "dt={day}") -> li
     ``"{day}"`` for bare ``yyyy-MM-dd`` folders.
     """
     return [f"{root.rstrip('/')}/{layout.format(day=d.isoformat())}" for d in window]
+
+
+def scan_day_directories(spark, root: str, window: list[_dt.date], layout: str = "{day}",
+                         file_format: str = "json", schema=None,
+                         skip_missing: bool = False, dt_col: str = "dt",
+                         options: dict[str, str] | None = None):
+    """Read a log stored one directory per day (``<root>/<layout>``) for ``window``.
+
+    Only the window's directories are listed and read.  A missing directory
+    fails unless ``skip_missing``.  The day is taken from the file path into
+    ``dt_col``, since such files do not carry it as a column.  ``options``
+    are passed to the reader (for example a ``timestampFormat``).
+    """
+    from songsift.sources.sinks import FileSystem
+    paths = day_paths(root, window, layout)
+    fs = FileSystem(spark, root)
+    present = [p for p in paths if fs.exists(p)]
+    missing = [p for p in paths if p not in present]
+    if missing and not skip_missing:
+        raise MissingDaysError("missing day folder(s): " + ", ".join(missing))
+    if schema is not None:
+        fields = [f for f in schema.fields if f.name != dt_col]
+        from pyspark.sql import types as T
+        schema = T.StructType(fields)
+    reader = spark.read.format(file_format).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    if not present:
+        empty = spark.createDataFrame([], schema) if schema is not None else spark.createDataFrame([], "value string")
+        return empty.withColumn(dt_col, F.lit(None).cast("date"))
+    df = reader.load(present)
+    day = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}-\d{2}-\d{2})", 1))
+    return df.withColumn(dt_col, day)
+
+
+def scan_trailing_day_directories(spark, root: str, end_date, days: int, **options):
+    """The ``days`` day directories ending at ``end_date`` as one table."""
+    return scan_day_directories(spark, root, trailing_days(end_date, days), **options)
+
+
+def scan_leading_day_directories(spark, root: str, start_date, days: int, **options):
+    """The ``days`` day directories starting at ``start_date`` as one table."""
+    return scan_day_directories(spark, root, leading_days(start_date, days), **options)

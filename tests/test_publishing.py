@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of
@@ -118,3 +119,29 @@ def test_alias_table_merge_is_idempotent(spark, scratch_dir):
     catalog.run_artist_alias_upsert(spark, _root(), table)
     assert sorted(rows_of(alias_table(spark, table)), key=str) == first
     assert first == sorted(rows_of(catalog.artist_alias_upsert(spark, _root())), key=str)
+
+
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def test_day_directory_round_trip(spark, scratch_dir):
+    from songsift.schemas import ACTION_LOG_SCHEMA
+    from songsift.sources.days import (MissingDaysError, scan_leading_day_directories,
+                                       scan_trailing_day_directories)
+    logs = spark.read.parquet(f"{_root()}/action_log.parquet")
+    folder = os.path.join(scratch_dir, "days")
+    for day in ("2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01"):
+        part = logs.where(F.col("dt") == F.lit(dt.date.fromisoformat(day))).drop("dt")
+        part.write.option("timestampFormat", MICROS).json(os.path.join(folder, day))
+    got = scan_trailing_day_directories(spark, folder, "2024-02-29", 2, schema=ACTION_LOG_SCHEMA,
+                                        options={"timestampFormat": MICROS})
+    want = search_log.trailing_day_scan(spark, _root(), "2024-02-29", 2)
+    cols = ["dt", "id", "q", "arrived_at"]
+    assert sorted(rows_of(got.select(*cols)), key=str) == sorted(rows_of(want.select(*cols)), key=str)
+    lead = scan_leading_day_directories(spark, folder, "2024-02-29", 2, schema=ACTION_LOG_SCHEMA)
+    assert {r.dt.isoformat() for r in lead.select("dt").distinct().collect()} == {"2024-02-29", "2024-03-01"}
+    with pytest.raises(MissingDaysError):
+        scan_trailing_day_directories(spark, folder, "2024-03-02", 2, schema=ACTION_LOG_SCHEMA)
+    assert scan_trailing_day_directories(spark, folder, "2024-03-02", 2, schema=ACTION_LOG_SCHEMA,
+                                         skip_missing=True).count() == \
+        logs.where(F.col("dt") == F.lit(dt.date(2024, 3, 1))).count()
