@@ -38,6 +38,19 @@ def query_id(text: Column | str) -> Column:
     return F.when(col.isNotNull(), folded.cast("int"))
 
 
+def query_id_from_text(text: Column | str) -> Column:
+    """The query id written as decimal text, as an int, or null.
+
+    Only the canonical decimal form converts (``97``); ``007``, `` 97``,
+    ``+97`` or text outside the int range give null, so joining on this key
+    matches exactly the texts equal to the decimal form of an id.  Joining on
+    the int lets a join reuse the id partitioning of the feature table.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    as_int = col.try_cast("int")
+    return F.when(as_int.cast("string") == col, as_int)
+
+
 def query_id_py(text: str | None) -> int | None:
     """Plain-Python form of :func:`query_id` for checks on small inputs."""
     if text is None:

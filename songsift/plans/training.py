@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from songsift.functions.queryid import query_id_from_text
 from songsift.operators.relational import (attach_features, cohort_feature_rows, cohort_lookup,
                                            distinct_keys, fill_defaults)
 from songsift.schemas import METRICS, OTHER_CLIENT, TAG_VOCABULARY, TRAINING_COLUMNS, UNKNOWN_GENDER
@@ -26,10 +27,10 @@ def training_samples(sample_lines: DataFrame) -> ParsedLines:
     return scan_delimited(sample_lines, {"uid": 0, "queryid": 1, "label": 3}, min_fields=4)
 
 
-def query_features_by_text(query_features: DataFrame) -> DataFrame:
-    """Query features keyed by the decimal text of their query id, as written in samples."""
-    return query_features.select(
-        F.col("queryid").cast("string").alias("queryid"), *METRICS)
+def query_features_by_id(query_features: DataFrame) -> DataFrame:
+    """Query features keyed by their int id as ``_qid`` (rows without an id dropped)."""
+    return query_features.where(F.col("queryid").isNotNull()).select(
+        F.col("queryid").alias("_qid"), *METRICS)
 
 
 def samples_with_features(samples: DataFrame, clients: DataFrame, profiles: DataFrame,
@@ -39,10 +40,11 @@ def samples_with_features(samples: DataFrame, clients: DataFrame, profiles: Data
     Repeated feature keys multiply rows; a miss keeps the sample with nulls.
     Keys match as text (``007`` is not ``7``).
     """
-    out = attach_features(samples, [
+    keyed = samples.withColumn("_qid", query_id_from_text("queryid"))
+    out = attach_features(keyed, [
         (clients, "uid", ["client"]),
         (profiles, "uid", ["gender"]),
-        (query_features_by_text(query_features), "queryid", list(METRICS)),
+        (query_features_by_id(query_features), "_qid", list(METRICS)),
     ])
     return out.select(*TRAINING_COLUMNS)
 
@@ -81,7 +83,8 @@ def cohort_user_tags(cohort: DataFrame, user_tag_vectors: DataFrame) -> DataFram
 
 def cohort_query_actions(cohort: DataFrame, query_features: DataFrame) -> DataFrame:
     """Counters of each cohort query id text, all 0.0 when it has no features."""
-    return cohort_lookup(cohort, query_features_by_text(query_features), "queryid",
+    keyed = cohort.withColumn("_qid", query_id_from_text("queryid"))
+    return cohort_lookup(keyed, query_features_by_id(query_features), "_qid",
                          {m: 0.0 for m in METRICS}).select("queryid", *METRICS)
 
 
@@ -144,8 +147,9 @@ def feature_coverage_report(samples: DataFrame, training: DataFrame) -> DataFram
 def sample_queries_missing_features(samples: DataFrame, query_features: DataFrame) -> DataFrame:
     """Sample query id texts without query features, with their sample count."""
     per_query = samples.groupBy("queryid").agg(F.count(F.lit(1)).alias("samples"))
-    known = query_features_by_text(query_features).select("queryid")
-    return per_query.join(known, on="queryid", how="left_anti")
+    keyed = per_query.withColumn("_qid", query_id_from_text("queryid"))
+    known = query_features_by_id(query_features).select("_qid")
+    return keyed.join(known, on="_qid", how="left_anti").select("queryid", "samples")
 
 
 def label_balance(samples: DataFrame) -> DataFrame:

@@ -112,3 +112,11 @@ def test_scan_delimited_file_modes(spark, scratch_dir):
     assert scan_delimited_file(spark, path, fields, 4, on_malformed="drop").count() == 2
     with pytest.raises(ValueError):
         scan_delimited_file(spark, path, fields, 4, on_malformed="fail")
+
+
+def test_query_id_from_text_is_canonical(spark):
+    from songsift.functions.queryid import query_id_from_text
+    vals = ["97", "007", " 97", "97 ", "+97", "-0", "0", "", "x", "2147483648", None]
+    df = spark.createDataFrame([(v,) for v in vals], "t string")
+    got = [r[0] for r in df.select(query_id_from_text("t")).collect()]
+    assert got == [97, None, None, None, None, None, 0, None, None, None, None]
