@@ -10,9 +10,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,22 +37,25 @@ def approx_distinct_queries_per_day(logs: DataFrame, rsd: float = 0.005) -> Data
     return keyed.groupBy("dt").agg(F.approx_count_distinct("queryid", rsd).alias("queries"))
 
 
-def _prune(counts: dict, k: int) -> dict:
-    """Misra-Gries reduction: keep at most ``k`` counters."""
-    if len(counts) <= k:
-        return counts
-    delta = sorted(counts.values(), reverse=True)[k]
-    return {key: c - delta for key, c in counts.items() if c > delta}
-
-
 def _merge(k: int, min_share: float | None = None, raw: bool = False):
-    """Sum summary rows, prune to ``k`` counters; the null key carries row totals.
+    """Task function: sum summary rows and prune to ``k`` counters
+    (Misra-Gries reduction); the null key carries row totals.
 
     With ``min_share`` (final level) emit only counters whose estimate reaches
     that share of all rows, and no total row.  With ``raw`` the input rows
-    are records (count 1 each, no total rows yet).
+    are records (count 1 each, no total rows yet).  The returned function
+    refers to nothing but pandas and its own closure, so executors need no
+    copy of this package to run it.
     """
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prune(counts: dict) -> dict:
+        if len(counts) <= k:
+            return counts
+        delta = sorted(counts.values(), reverse=True)[k]
+        return {key: c - delta for key, c in counts.items() if c > delta}
+
+    def merge(batches):
+        import pandas
+
         counts: dict = {}
         rows = 0
         for batch in batches:
@@ -64,15 +64,15 @@ def _merge(k: int, min_share: float | None = None, raw: bool = False):
             part = batch.loc[~is_total]
             for key, c in part.groupby("queryid")["count"].sum().items():
                 counts[int(key)] = counts.get(int(key), 0) + int(c)
-            counts = _prune(counts, k)
+            counts = prune(counts)
         if min_share is None:
             keys = list(counts.keys()) + [None]
             values = list(counts.values()) + [rows]
         else:
             kept = {key: c for key, c in counts.items() if c >= min_share * rows}
             keys, values = list(kept.keys()), list(kept.values())
-        yield pd.DataFrame({"queryid": pd.array(keys, dtype="Int32"),
-                            "count": pd.array(values, dtype="int64")})
+        yield pandas.DataFrame({"queryid": pandas.array(keys, dtype="Int32"),
+                                "count": pandas.array(values, dtype="int64")})
     return merge
 
 
