@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ def test_query_id_vectors(spark):
     assert got[None] is None
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=1, deadline=None, phases=[Phase.generate])
 @given(st.lists(st.text(max_size=40), min_size=50, max_size=50))
 def test_query_id_matches_python_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
