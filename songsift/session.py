@@ -20,6 +20,30 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def cluster_conf(largest_shuffle_bytes: int, target_partition_bytes: int = 128 * 1024 ** 2,
+                 streaming_state: bool = False) -> dict[str, str]:
+    """Settings for a large cluster.
+
+    Shuffle partitions are sized so the largest shuffle (for the search log,
+    the distinct-record or (text, item) aggregation) gives partitions of about
+    ``target_partition_bytes``; adaptive execution coalesces the smaller
+    shuffles and splits skewed ones.  ``streaming_state`` selects the RocksDB
+    state store, which keeps large de-duplication state off the JVM heap.
+    """
+    partitions = max(200, -(-int(largest_shuffle_bytes) // int(target_partition_bytes)))
+    conf = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(int(target_partition_bytes)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * int(target_partition_bytes)),
+        "spark.sql.files.maxPartitionBytes": str(int(target_partition_bytes)),
+    }
+    if streaming_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return conf
+
+
 def build_session(master: str | None = None, app_name: str = "songsift",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.

@@ -120,3 +120,11 @@ def test_query_id_from_text_is_canonical(spark):
     df = spark.createDataFrame([(v,) for v in vals], "t string")
     got = [r[0] for r in df.select(query_id_from_text("t")).collect()]
     assert got == [97, None, None, None, None, None, 0, None, None, None, None]
+
+
+def test_cluster_conf_sizes_partitions():
+    from songsift.session import cluster_conf
+    conf = cluster_conf(largest_shuffle_bytes=10 * 1024 ** 4, streaming_state=True)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 81920
+    assert "RocksDB" in conf["spark.sql.streaming.stateStore.providerClass"]
+    assert int(cluster_conf(1)["spark.sql.shuffle.partitions"]) == 200
