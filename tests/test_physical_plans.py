@@ -65,3 +65,16 @@ def test_line_parsing_has_no_shuffle(spark):
                training.user_client_features(spark, _root()),
                training.user_profile_features(spark, _root())):
         assert "Exchange" not in plan_text(df)
+
+
+def test_partitioned_log_prunes_day_folders(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "tables")
+    logs = spark.read.parquet(f"{_root()}/action_log.parquet")
+    logs.write.partitionBy("dt").parquet(os.path.join(root, "action_log.parquet"))
+    df = search_log.trailing_day_scan(spark, root, "2024-03-31", 7)
+    text = plan_text(df)
+    assert re.search(r"PartitionFilters: \[.*dt#\d+ >= 2024-03-25.*dt#\d+ <= 2024-03-31", text)
+    assert df.count() == search_log.trailing_day_scan(spark, _root(), "2024-03-31", 7).count()
+    flat = search_log.query_action_features(spark, _root())
+    parted = search_log.query_action_features(spark, root)
+    assert flat.collect() == parted.collect()
