@@ -120,3 +120,16 @@ def test_stream_source_schema(spark, scratch_dir):
     _deliver(spark, src, "f1", SPEC_A)
     s = _stream(spark, src)
     assert s.isStreaming and s.columns == ["dt", "id", "q", "anttypes", "arrived_at"]
+
+
+def test_feature_snapshots_follow_the_stream(spark, scratch_dir):
+    src, table, ck, feats = (os.path.join(scratch_dir, x) for x in ("src", "sums", "ck", "f"))
+    _deliver(spark, src, "f1", SPEC_A)
+    search.start_daily_sums(_stream(spark, src), table, ck, features_output=feats)
+    first = search.latest_query_features(spark, feats)
+    assert {r.q for r in first.collect()} == {"a", "B"}
+    _deliver(spark, src, "f2", SPEC_B)
+    search.start_daily_sums(_stream(spark, src), table, ck, features_output=feats)
+    got = search.latest_query_features(spark, feats)
+    assert sorted(rows_of(got), key=str) == \
+        sorted(rows_of(search.current_query_features(spark, table)), key=str)
