@@ -7,7 +7,6 @@ Inputs are the exported line tables (``sample_lines``, ``client_lines``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from songsift.jobs.search_log import (DEFAULT_DAYS, DEFAULT_END_DATE, QUERY_ACTION_FEATURES_SQL,
                                       query_action_features)
