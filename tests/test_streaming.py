@@ -133,3 +133,16 @@ def test_feature_snapshots_follow_the_stream(spark, scratch_dir):
     got = search.latest_query_features(spark, feats)
     assert sorted(rows_of(got), key=str) == \
         sorted(rows_of(search.current_query_features(spark, table)), key=str)
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, scratch_dir):
+    from songsift.streaming.batches import read_batches, write_batch
+    table = os.path.join(scratch_dir, "t")
+    day = spark.createDataFrame([(dt.date(2024, 3, 1), "a", 1), (dt.date(2024, 3, 2), "b", 2)],
+                                "dt date, q string, rows bigint")
+    write_batch(day, table, 0, ("dt",))
+    write_batch(day, table, 1, ("dt",))
+    write_batch(day, table, 1, ("dt",))  # batch 1 replayed after a restart
+    got = read_batches(spark, table)
+    assert got.count() == 4
+    assert sorted(r.batch_id for r in got.collect()) == [0, 0, 1, 1]
