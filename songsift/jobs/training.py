@@ -7,11 +7,13 @@ Inputs are the exported line tables (``sample_lines``, ``client_lines``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from songsift.jobs.search_log import (DEFAULT_DAYS, DEFAULT_END_DATE, QUERY_ACTION_FEATURES_SQL,
                                       query_action_features)
 from songsift.jobs.sqltext import line_fields_sql, quoted_metrics
 from songsift.plans import quality, training, users
+from songsift.schemas import METRICS
 from songsift.sources.sinks import write_csv
 from songsift.sources.tables import read_table, spread_small_input
 
@@ -79,6 +81,21 @@ def write_samples_with_features(spark: SparkSession, root: str, output: str,
     write_csv(samples_with_features(spark, root, end_date, days, skip_missing), output)
 
 
+def samples_with_features_from_handoffs(spark: SparkSession, samples_csv: str, clients_csv: str,
+                                        profiles_csv: str, query_features_csv: str) -> DataFrame:
+    """The training table from CSV outputs written earlier by the separate jobs.
+
+    Every CSV column reads as text; keys stay text (``007`` is not ``7``) and
+    the counters are cast back to doubles.
+    """
+    from songsift.sources.tables import scan_csv
+    query = scan_csv(spark, query_features_csv).select(
+        F.col("queryid").cast("int").alias("queryid"),
+        *[F.col(m).cast("double").alias(m) for m in METRICS])
+    return training.samples_with_features(
+        scan_csv(spark, samples_csv), scan_csv(spark, clients_csv), scan_csv(spark, profiles_csv), query)
+
+
 def cohort_user_clients(spark: SparkSession, root: str) -> DataFrame:
     """Case-insensitive platform of each distinct sample user, ``other`` if unknown."""
     folded = users.user_client_features(_lines(spark, root, "client_lines"), ignore_case=True).rows

@@ -16,8 +16,14 @@ def _narrow(df: DataFrame, max_files: int | None) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
-    """Replace ``path`` with CSV files that carry a header line."""
-    _narrow(df, max_files).write.mode("overwrite").option("header", True).csv(path)
+    """Replace ``path`` with CSV files that carry a header line.
+
+    Text is written exactly: surrounding blanks are kept (Spark trims them by
+    default), so raw values such as `` 1`` survive a CSV hand-off.
+    """
+    (_narrow(df, max_files).write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def write_json(df: DataFrame, path: str, max_files: int | None = None) -> None:

@@ -42,8 +42,13 @@ def scan_json(spark: SparkSession, paths: str | list[str],
 
 def scan_csv(spark: SparkSession, path: str | list[str],
              schema: T.StructType | str | None = None) -> DataFrame:
-    """Read CSV with a header line; every column is a string unless a schema is given."""
-    reader = spark.read.option("header", True)
+    """Read CSV with a header line; every column is a string unless a schema is given.
+
+    Surrounding blanks are kept and quoted values may span lines, matching
+    :func:`songsift.sources.sinks.write_csv`.
+    """
+    reader = (spark.read.option("header", True).option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -145,3 +145,28 @@ def test_day_directory_round_trip(spark, scratch_dir):
     assert scan_trailing_day_directories(spark, folder, "2024-03-02", 2, schema=ACTION_LOG_SCHEMA,
                                          skip_missing=True).count() == \
         logs.where(F.col("dt") == F.lit(dt.date(2024, 3, 1))).count()
+
+
+def test_training_table_from_csv_handoffs_equals_direct_run(spark, scratch_dir):
+    root = _root()
+    paths = {n: os.path.join(scratch_dir, n) for n in ("s", "c", "p", "q")}
+    training.write_training_samples(spark, root, paths["s"])
+    training.write_user_client_features(spark, root, paths["c"])
+    training.write_user_profile_features(spark, root, paths["p"])
+    search_log.write_query_action_features(spark, root, paths["q"])
+    got = training.samples_with_features_from_handoffs(spark, paths["s"], paths["c"], paths["p"], paths["q"])
+    want = training.samples_with_features(spark, root)
+    assert got.dtypes == want.dtypes
+    # the CSV writer turns "" into an empty field that reads back as null
+    norm = lambda rows: sorted((tuple("" if v is None and i < 5 else v for i, v in enumerate(r)) for r in rows), key=str)
+    assert norm(rows_of(got)) == norm(rows_of(want))
+
+
+def test_artist_feed_json_round_trip(spark, scratch_dir):
+    from songsift.plans import catalog as catalog_plans
+    from songsift.sources.tables import read_artist_feed, read_artist_feed_json
+    path = os.path.join(scratch_dir, "feed")
+    read_artist_feed(spark, _root()).write.json(path)
+    from_json = catalog_plans.artist_aliases(read_artist_feed_json(spark, path))
+    from_parquet = catalog_plans.artist_aliases(read_artist_feed(spark, _root()))
+    assert sorted(rows_of(from_json), key=str) == sorted(rows_of(from_parquet), key=str)
