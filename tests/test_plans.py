@@ -162,3 +162,21 @@ def test_user_top_tags_order_and_ties(spark):
                            "v\t", "w\tnope:x"])
     got = [tuple(r) for r in users.user_top_tags(lines).orderBy("uid", "rank").collect()]
     assert [(u, k, t) for u, k, t, _ in got] == [("u", 1, "ACG_8"), ("u", 2, "摇滚_7"), ("u", 3, "民谣_7")]
+
+
+def test_recent_albums_calendar_days_across_daylight_saving(spark):
+    from zoneinfo import ZoneInfo
+    from songsift.operators.relational import recent_bounds_ms
+    now = dt.datetime(2024, 3, 11, 12, tzinfo=ZoneInfo("America/New_York"))
+    lo, hi = recent_bounds_ms(now, 1, "America/New_York")
+    assert lo == int(dt.datetime(2024, 3, 10, 5, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    assert hi == int(dt.datetime(2024, 3, 11, 16, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    rows = [(1, lo - 1), (2, lo), (3, hi), (4, hi + 1)]
+    albums = spark.createDataFrame(
+        [(i, 1, "n", "a", "a", 1, 0, 99, t) for i, t in rows],
+        "id bigint, artistid bigint, name string, artistname string, artists string, "
+        "score bigint, fee bigint, valid int, publishtime bigint")
+    got = catalog.recent_albums(albums, now, 1, "America/New_York").collect()
+    assert sorted(r.id for r in got) == [2, 3]
+    utc = catalog.recent_albums(albums, now, 1, "UTC").collect()
+    assert sorted(r.id for r in utc) == [1, 2, 3]
