@@ -111,11 +111,12 @@ def write_cohort_user_clients(spark: SparkSession, root: str, output: str,
         write_csv(users.client_rows(_lines(spark, root, "client_lines")).rejects, quarantine)
 
 
-def cohort_user_genders(spark: SparkSession, root: str) -> DataFrame:
-    """Gender rows of each distinct sample user; a miss yields ``(null, '0')``."""
+def cohort_user_genders(spark: SparkSession, root: str, keep_keys: bool = False) -> DataFrame:
+    """Gender rows of each distinct sample user; a miss yields ``(null, '0')``,
+    or ``(uid, '0')`` with ``keep_keys``."""
     return training.cohort_user_genders(
         training.sample_user_cohort(_lines(spark, root, "sample_lines")),
-        user_profile_features(spark, root))
+        user_profile_features(spark, root), keep_keys)
 
 
 def user_tag_vectors(spark: SparkSession, root: str) -> DataFrame:
@@ -128,11 +129,12 @@ def song_tag_vectors(spark: SparkSession, root: str) -> DataFrame:
     return users.tag_vectors(spread_small_input(_lines(spark, root, "song_tag_lines")), "song_id").rows
 
 
-def cohort_user_tags(spark: SparkSession, root: str) -> DataFrame:
-    """Taste vector rows of each distinct sample user; a miss is an all-null row."""
+def cohort_user_tags(spark: SparkSession, root: str, keep_keys: bool = False) -> DataFrame:
+    """Taste vector rows of each distinct sample user; a miss is an all-null row
+    (with ``keep_keys``, its uid and null tags)."""
     return training.cohort_user_tags(
         training.sample_user_cohort(_lines(spark, root, "sample_lines")),
-        user_tag_vectors(spark, root))
+        user_tag_vectors(spark, root), keep_keys)
 
 
 def cohort_query_actions(spark: SparkSession, root: str, end_date: str = DEFAULT_END_DATE,

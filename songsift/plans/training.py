@@ -69,15 +69,23 @@ def cohort_user_clients(cohort: DataFrame, folded_clients: DataFrame) -> DataFra
                          {"client": OTHER_CLIENT}).select("uid", "client")
 
 
-def cohort_user_genders(cohort: DataFrame, profiles: DataFrame) -> DataFrame:
+def cohort_user_genders(cohort: DataFrame, profiles: DataFrame, keep_keys: bool = False) -> DataFrame:
     """Profile rows of the cohort's users.  A user without one yields
-    ``(null, '0')``: only the profile side is projected, so its key is lost."""
-    rows = cohort_feature_rows(cohort, profiles.select("uid", "gender"), "uid")
-    return fill_defaults(rows, {"gender": UNKNOWN_GENDER})
-
-
-def cohort_user_tags(cohort: DataFrame, user_tag_vectors: DataFrame) -> DataFrame:
-    """Taste vectors of the cohort's users; a user without one yields an all-null row."""
+    ``(null, '0')``: only the profile side is projected, so its key is lost.
+    With ``keep_keys`` the cohort uid is kept instead: ``(uid, '0')``."""
+    features = profiles.select("uid", "gender")
+    if keep_keys:
+        rows = cohort_lookup(cohort, features, "uid")
+    else:
+        rows = cohort_feature_rows(cohort, features, "uid")
+    return fill_defaults(rows.select("uid", "gender"), {"gender": UNKNOWN_GENDER})
+
+
+def cohort_user_tags(cohort: DataFrame, user_tag_vectors: DataFrame, keep_keys: bool = False) -> DataFrame:
+    """Taste vectors of the cohort's users; a user without one yields an all-null
+    row, or with ``keep_keys`` its uid and null tags."""
+    if keep_keys:
+        return cohort_lookup(cohort, user_tag_vectors, "uid").select(*user_tag_vectors.columns)
     return cohort_feature_rows(cohort, user_tag_vectors, "uid")
 
 

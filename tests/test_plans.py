@@ -180,3 +180,14 @@ def test_recent_albums_calendar_days_across_daylight_saving(spark):
     assert sorted(r.id for r in got) == [2, 3]
     utc = catalog.recent_albums(albums, now, 1, "UTC").collect()
     assert sorted(r.id for r in utc) == [1, 2, 3]
+
+
+def test_cohort_keep_keys(spark):
+    samples = _lines(spark, ["u9\t5\tc\t1", "u1\t5\tc\t0"])
+    cohort = training.sample_user_cohort(samples)
+    profiles = users.user_profile_features(_lines(spark, ["u1\tx\t2"])).rows
+    kept = sorted(tuple(r) for r in training.cohort_user_genders(cohort, profiles, keep_keys=True).collect())
+    assert kept == [("u1", "2"), ("u9", "0")]
+    tags = users.tag_vectors(_lines(spark, ["u1\t摇滚_7:0.5"])).rows
+    rows = {r.uid: r["摇滚_7"] for r in training.cohort_user_tags(cohort, tags, keep_keys=True).collect()}
+    assert rows == {"u1": 0.5, "u9": None}
