@@ -87,6 +87,11 @@ def daily_query_volume(spark: SparkSession, root: str) -> DataFrame:
     return log_reports.daily_query_volume(read_action_log(spark, root))
 
 
+def daily_query_volume_from_clean(spark: SparkSession, clean_path: str) -> DataFrame:
+    """Daily query volume from the clean log written by :func:`run_action_log_ingest`."""
+    return log_reports.daily_query_volume_from_clean(spark.read.parquet(clean_path))
+
+
 def trending_queries(spark: SparkSession, root: str, day: str = DEFAULT_END_DATE,
                      k: int = 100, min_rows: int = 5) -> DataFrame:
     """Top query ids of ``day`` by growth over the previous week's mean volume."""

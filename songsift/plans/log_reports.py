@@ -34,10 +34,18 @@ def daily_query_volume(logs: DataFrame) -> DataFrame:
     Records equal in every column count once; null texts are left out.
     """
     distinct = logs.where(F.col("q").isNotNull()).distinct()
-    per_text = distinct.groupBy("dt", "q").agg(
+    flat = distinct.select("dt", "q", F.col("anttypes.total").alias("total"),
+                           F.col("anttypes.click").alias("click"))
+    return daily_query_volume_from_clean(flat)
+
+
+def daily_query_volume_from_clean(clean: DataFrame) -> DataFrame:
+    """:func:`daily_query_volume` over the clean log (already de-duplicated, flat
+    counters), which saves the shuffle over all columns."""
+    per_text = clean.where(F.col("q").isNotNull()).groupBy("dt", "q").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.coalesce(F.col("anttypes.total"), F.lit(0.0))).alias("total_sum"),
-        F.sum(F.coalesce(F.col("anttypes.click"), F.lit(0.0))).alias("click_sum"),
+        F.sum(F.coalesce(F.col("total"), F.lit(0.0))).alias("total_sum"),
+        F.sum(F.coalesce(F.col("click"), F.lit(0.0))).alias("click_sum"),
     )
     keyed = per_text.withColumn("queryid", query_id("q"))
     return keyed.groupBy("dt", "queryid").agg(

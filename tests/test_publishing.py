@@ -170,3 +170,15 @@ def test_artist_feed_json_round_trip(spark, scratch_dir):
     from_json = catalog_plans.artist_aliases(read_artist_feed_json(spark, path))
     from_parquet = catalog_plans.artist_aliases(read_artist_feed(spark, _root()))
     assert sorted(rows_of(from_json), key=str) == sorted(rows_of(from_parquet), key=str)
+
+
+def test_reports_from_clean_log_equal_raw(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "clean")
+    report = search_log.run_action_log_ingest(spark, _root(), out)
+    assert report.where(F.col("extra_copies") > 0).count() > 0
+    got = search_log.daily_query_volume_from_clean(spark, out)
+    want = search_log.daily_query_volume(spark, _root())
+    assert sorted(rows_of(got.select(*want.columns)), key=str) == sorted(rows_of(want), key=str)
+    again = search_log.run_action_log_ingest(spark, _root(), out, days=["2024-03-01"])
+    assert again.count() == 1
+    assert spark.read.parquet(out).count() == search_log.action_log_ingest(spark, _root()).count()
