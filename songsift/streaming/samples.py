@@ -23,10 +23,14 @@ def start_enriched_samples(stream: DataFrame, clients: DataFrame, profiles: Data
     base = output.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = training.training_samples(batch)
-        rows = training.samples_with_features(parsed.rows, clients, profiles, query_features)
-        write_batch(rows, f"{base}/rows", batch_id)
-        write_batch(parsed.rejects, f"{base}/quarantine", batch_id)
+        batch.persist()
+        try:
+            parsed = training.training_samples(batch)
+            rows = training.samples_with_features(parsed.rows, clients, profiles, query_features)
+            write_batch(rows, f"{base}/rows", batch_id)
+            write_batch(parsed.rejects, f"{base}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_to_completion(writer, available_now)
