@@ -25,3 +25,25 @@ def quoted_metrics(prefix: str = "", fmt: str = "{c}") -> str:
 def line_fields_sql(value: str = "value") -> str:
     """DuckDB field list of a tab-separated line, trailing tabs removed."""
     return f"string_split(regexp_replace({value}, '\\t+\\z', ''), chr(9))"
+
+
+def tag_vectors_sql(table: str, key: str, vocabulary=None) -> str:
+    """DuckDB statement of the taste vector of each well-formed tag line of
+    ``table``: ``line_no``, ``key`` and one float column per vocabulary tag."""
+    from songsift.schemas import TAG_VOCABULARY
+    vocab = vocabulary or TAG_VOCABULARY
+    entries = "list_filter(string_split(a[2], ','), lambda e: e <> '')"
+    valid = (f"coalesce(list_bool_and(list_transform({entries}, lambda e: coalesce("
+             "regexp_full_match(string_split(e, ':')[2], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), "
+             "false))), true)")
+    cols = []
+    for tag in vocab:
+        lit = tag.replace("'", "''")
+        last = f"list_filter(e, lambda x: string_split(x, ':')[1] = '{lit}')[-1]"
+        cols.append(f"coalesce(CAST(string_split({last}, ':')[2] AS FLOAT), 0.0::FLOAT) AS \"{tag}\"")
+    return f"""
+SELECT line_no, {key}, {", ".join(cols)}
+FROM (SELECT line_no, a[1] AS {key}, {entries} AS e
+      FROM (SELECT row_number() OVER () AS line_no, {line_fields_sql()} AS a FROM {table})
+      WHERE len(a) >= 2 AND {valid})
+"""

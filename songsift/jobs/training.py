@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from songsift.jobs.search_log import (DEFAULT_DAYS, DEFAULT_END_DATE, QUERY_ACTION_FEATURES_SQL,
                                       query_action_features)
-from songsift.jobs.sqltext import line_fields_sql, quoted_metrics
+from songsift.jobs.sqltext import line_fields_sql, quoted_metrics, tag_vectors_sql
 from songsift.plans import quality, training, users
-from songsift.schemas import METRICS
+from songsift.schemas import METRICS, TAG_VOCABULARY
 from songsift.sources.sinks import write_csv
 from songsift.sources.tables import read_table, spread_small_input
 
@@ -331,3 +331,19 @@ UNION ALL
 SELECT 'song_tag_lines', value, r FROM (SELECT value, {_TAG_REASON} AS r
   FROM (SELECT value, {_F} AS a FROM song_tag_lines)) WHERE r IS NOT NULL
 """
+
+_TAGS = ", ".join(f't."{t}"' for t in TAG_VOCABULARY)
+
+COHORT_USER_TAGS_SQL = f"""
+WITH k AS ({_USER_COHORT}), t AS ({tag_vectors_sql('user_tag_lines', 'uid')})
+SELECT t.uid, {_TAGS} FROM k LEFT JOIN t ON t.uid = k.uid
+"""
+
+COHORT_QUERY_SONG_TAGS_SQL = f"""
+WITH k AS (SELECT DISTINCT a[2] AS queryid FROM (SELECT {_F} AS a FROM sample_lines)
+           WHERE len(a) >= 2),
+q AS (SELECT CAST(queryid AS VARCHAR) AS queryid, CAST(id AS VARCHAR) AS song FROM ({_QAF})),
+t AS ({tag_vectors_sql('song_tag_lines', 'song_id')})
+SELECT k.queryid, {_TAGS}
+FROM k LEFT JOIN q ON q.queryid = k.queryid LEFT JOIN t ON t.song_id = q.song
+"""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from songsift.jobs.sqltext import line_fields_sql
+from songsift.jobs.sqltext import line_fields_sql, tag_vectors_sql
+from songsift.schemas import TAG_VOCABULARY
 from songsift.jobs.training import CLIENT_CLASS_SQL
 from songsift.plans import users
 from songsift.sources.tables import read_table, spread_small_input
@@ -52,3 +53,15 @@ SELECT a[3] AS raw, CASE WHEN a[3] IN ('0', '1', '2') THEN a[3] ELSE '0' END AS
        count(*) AS n_lines, count(DISTINCT a[1]) AS n_users
 FROM (SELECT {_F} AS a FROM profile_lines) WHERE len(a) >= 3 GROUP BY ALL
 """
+
+_UNPIVOT = " UNION ALL ".join(
+    f"SELECT line_no, uid, {i} AS pos, '{t}' AS tag, \"{t}\" AS score FROM v"
+    for i, t in enumerate(TAG_VOCABULARY))
+
+USER_TOP_TAGS_SQL = f"""
+WITH v AS ({tag_vectors_sql('user_tag_lines', 'uid')}),
+u AS ({_UNPIVOT}),
+r AS (SELECT *, row_number() OVER (PARTITION BY line_no ORDER BY score DESC, pos) AS rank
+      FROM u WHERE score > 0)
+SELECT uid, CAST(rank AS INTEGER) AS rank, tag, score FROM r WHERE rank <= 3
+"""
