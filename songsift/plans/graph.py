@@ -2,12 +2,15 @@
 
 Nodes are query ids and song ids; an edge joins a query id to every song
 acted on after it.  Both algorithms iterate joins and aggregates over the
-edge table.  The edges are written once, bucketed by query id and once by
-song, below the shared checkpoint folder: every round then joins the
-per-node state to edges that are already partitioned by the join key, so
-only the node-sized state moves, never the edge table.  The working state is
-checkpointed so lineage stays short and a lost executor only costs the
-current round.
+edge table; the working state (one row per node) is checkpointed to the
+shared checkpoint folder so lineage stays short and a lost executor only
+costs the current round.
+
+The edge table is deliberately not pre-partitioned: while the per-node state
+is small it is broadcast and the edges never move; once it is large the join
+shuffles, and adaptive execution splits the partition of a query or song
+that holds a large share of the edges.  A fixed bucketing would save that
+shuffle but pin every edge of a hot node to one task in every round.
 """
 
 from __future__ import annotations
@@ -16,39 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songsift.functions.queryid import query_id
-from songsift.session import checkpoint_dir, scratch_path
-from songsift.sources.sinks import FileSystem
-
-
-class _BucketedEdges:
-    """Edge copies bucketed by query id and by song, removed again on exit."""
-
-    def __init__(self, edges: DataFrame):
-        self.spark = edges.sparkSession
-        self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        self.paths: list[str] = []
-        self.tables: list[str] = []
-        self.by_query = self._write(edges, "queryid")
-        self.by_song = self._write(edges, "song")
-
-    def _write(self, edges: DataFrame, key: str) -> DataFrame:
-        path = scratch_path(self.spark, f"edges-by-{key}")
-        name = "songsift_" + path.rsplit("-", 1)[-1] + "_" + key
-        (edges.repartition(self.buckets, key).write.option("path", path)
-         .bucketBy(self.buckets, key).sortBy(key).saveAsTable(name))
-        self.paths.append(path)
-        self.tables.append(name)
-        return self.spark.table(name)
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *exc):
-        for name in self.tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        for path in self.paths:
-            FileSystem(self.spark, path).delete_own(path)
-        return False
+from songsift.session import checkpoint_dir
 
 
 def query_song_edges(logs: DataFrame, weighted: bool = False) -> DataFrame:
@@ -74,23 +45,23 @@ def connected_queries(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    with _BucketedEdges(edges.select("queryid", "song")) as e:
-        labels = e.by_query.select("queryid").distinct().withColumn("label", F.col("queryid")).checkpoint()
-        for _ in range(max_rounds):
-            song_labels = e.by_query.join(labels, on="queryid").groupBy("song").agg(
-                F.min("label").alias("slabel"))
-            via_songs = e.by_song.join(song_labels, on="song").groupBy("queryid").agg(
-                F.min("slabel").alias("cand"))
-            moved = labels.join(via_songs, on="queryid", how="left").select(
-                "queryid", F.least("label", F.coalesce("cand", "label")).alias("label"))
-            jumps = moved.select(F.col("queryid").alias("label"), F.col("label").alias("jump"))
-            jumped = moved.join(jumps, on="label", how="left").select(
-                "queryid", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
-            changed = jumped.join(labels.withColumnRenamed("label", "old"), on="queryid") \
-                .where(F.col("label") != F.col("old")).limit(1).count()
-            labels = jumped
-            if changed == 0:
-                return labels
+    edges = edges.select("queryid", "song").checkpoint()
+    labels = edges.select("queryid").distinct().withColumn("label", F.col("queryid")).checkpoint()
+    for _ in range(max_rounds):
+        song_labels = edges.join(labels, on="queryid").groupBy("song").agg(
+            F.min("label").alias("slabel"))
+        via_songs = edges.join(song_labels, on="song").groupBy("queryid").agg(
+            F.min("slabel").alias("cand"))
+        moved = labels.join(via_songs, on="queryid", how="left").select(
+            "queryid", F.least("label", F.coalesce("cand", "label")).alias("label"))
+        jumps = moved.select(F.col("queryid").alias("label"), F.col("label").alias("jump"))
+        jumped = moved.join(jumps, on="label", how="left").select(
+            "queryid", F.least("label", F.coalesce("jump", "label")).alias("label")).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="queryid") \
+            .where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped
+        if changed == 0:
+            return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
@@ -116,32 +87,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     checkpoint_dir(spark)
     q_tot = edges.groupBy("queryid").agg(F.sum("weight").alias("wq"))
     s_tot = edges.groupBy("song").agg(F.sum("weight").alias("ws"))
-    norm = (edges.join(q_tot, on="queryid").join(s_tot, on="song")
-            .select("queryid", "song", (F.col("weight") / F.col("wq")).alias("fq"),
-                    (F.col("weight") / F.col("ws")).alias("fs")))
-    with _BucketedEdges(norm) as e:
-        q_nodes = e.by_query.select("queryid").distinct()
-        s_nodes = e.by_song.select("song").distinct()
-        n_nodes = q_nodes.count() + s_nodes.count()
-        base = (1.0 - damping) / n_nodes
-        qr = q_nodes.select("queryid", F.lit(1.0 / n_nodes).alias("r")).checkpoint()
-        sr = s_nodes.select("song", F.lit(1.0 / n_nodes).alias("r")).checkpoint()
-        last_q, last_s = qr, sr
-        for i in range(1, max_iter + 1):
-            new_s = e.by_query.join(qr, on="queryid").groupBy("song").agg(
-                (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("fq"))).alias("r"))
-            new_q = e.by_song.join(sr, on="song").groupBy("queryid").agg(
-                (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("fs"))).alias("r"))
-            qr, sr = new_q, new_s
-            if i % check_every == 0 or i == max_iter:
-                qr, sr = qr.checkpoint(), sr.checkpoint()
-                dq = qr.join(last_q.withColumnRenamed("r", "o"), on="queryid").agg(
-                    F.max(F.abs(F.col("r") - F.col("o")) / F.col("r"))).first()[0]
-                ds = sr.join(last_s.withColumnRenamed("r", "o"), on="song").agg(
-                    F.max(F.abs(F.col("r") - F.col("o")) / F.col("r"))).first()[0]
-                last_q, last_s = qr, sr
-                if max(dq or 0.0, ds or 0.0) < tol:
-                    break
+    e = (edges.join(q_tot, on="queryid").join(s_tot, on="song")
+         .select("queryid", "song", (F.col("weight") / F.col("wq")).alias("fq"),
+                 (F.col("weight") / F.col("ws")).alias("fs"))).checkpoint()
+    n_nodes = q_tot.count() + s_tot.count()
+    base = (1.0 - damping) / n_nodes
+    qr = q_tot.select("queryid", F.lit(1.0 / n_nodes).alias("r"))
+    sr = s_tot.select("song", F.lit(1.0 / n_nodes).alias("r"))
+    qr, sr = qr.checkpoint(), sr.checkpoint()
+    last_q, last_s = qr, sr
+    for i in range(1, max_iter + 1):
+        new_s = e.join(qr, on="queryid").groupBy("song").agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("fq"))).alias("r"))
+        new_q = e.join(sr, on="song").groupBy("queryid").agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("fs"))).alias("r"))
+        qr, sr = new_q, new_s
+        if i % check_every == 0 or i == max_iter:
+            qr, sr = qr.checkpoint(), sr.checkpoint()
+            dq = qr.join(last_q.withColumnRenamed("r", "o"), on="queryid").agg(
+                F.max(F.abs(F.col("r") - F.col("o")) / F.col("r"))).first()[0]
+            ds = sr.join(last_s.withColumnRenamed("r", "o"), on="song").agg(
+                F.max(F.abs(F.col("r") - F.col("o")) / F.col("r"))).first()[0]
+            last_q, last_s = qr, sr
+            if max(dq or 0.0, ds or 0.0) < tol:
+                break
     return qr.select(F.lit("query").alias("kind"), F.col("queryid").cast("bigint").alias("node"),
                      F.col("r").alias("score")).unionByName(
         sr.select(F.lit("song").alias("kind"), F.col("song").alias("node"), F.col("r").alias("score")))
