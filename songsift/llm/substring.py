@@ -135,7 +135,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    packs, buckets = 8 * partitions, 4 * partitions
+    packs, buckets = 2 * partitions, partitions
     lengths = level_lengths(window, shortest)
     others = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
     packed = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(packs)).alias("pack"),
