@@ -11,15 +11,20 @@ keeps each step restartable on its own.
 from __future__ import annotations
 
 import datetime as _dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from songsift.jobs import search_log
 from songsift.jobs.search_log import DEFAULT_DAYS, DEFAULT_END_DATE
 from songsift.plans import training, users
-from songsift.sources.sinks import SUCCESS_MARKER, FileSystem, publish, write_parquet
+from songsift.sources.sinks import SUCCESS_MARKER, FileSystem, publish, replace_folder, write_parquet
 from songsift.sources.tables import read_table
 
+# Row counts of a finished run and the parameters it was made with.
+REPORT = "_REPORT.json"
+
 
 def training_table_from_raw(spark: SparkSession, root: str, end_date: str = DEFAULT_END_DATE,
                             days: int = DEFAULT_DAYS) -> DataFrame:
@@ -41,9 +46,11 @@ def run_training_table_from_raw(spark: SparkSession, root: str, output: str,
                                 days: int = DEFAULT_DAYS) -> dict[str, int]:
     """Write side outputs, quarantined lines and the training table under ``output``.
 
-    Returns the number of malformed lines per input.
+    A previous output is replaced as a whole once everything is written.  Returns
+    the number of malformed lines per input.
     """
-    out = output.rstrip("/")
+    parent, _, leaf = output.rstrip("/").rpartition("/")
+    out = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex}"
     parsed = {
         "sample_lines": training.training_samples(read_table(spark, root, "sample_lines")),
         "client_lines": users.user_client_features(read_table(spark, root, "client_lines")),
@@ -59,7 +66,9 @@ def run_training_table_from_raw(spark: SparkSession, root: str, output: str,
     table = training.samples_with_features(tables["samples"], tables["clients"],
                                            tables["profiles"], qf)
     _publish_parquet(spark, table, f"{out}/training")
-    return {src: df.count() for src, df in rejects.items()}
+    counts = {src: df.count() for src, df in rejects.items()}
+    replace_folder(spark, out, output.rstrip("/"))
+    return counts
 
 
 def nightly_feature_refresh(spark: SparkSession, root: str, end_date: str = DEFAULT_END_DATE,
@@ -73,12 +82,19 @@ def run_nightly_feature_refresh(spark: SparkSession, root: str, output: str,
                                 days: int = DEFAULT_DAYS) -> dict[str, dict[str, int]]:
     """Run every training-data job for ``end_date`` into ``<output>/end_date=<day>/``.
 
-    Each output is published atomically; the date folder gets its own success
-    marker only after all outputs are complete.  Returns row counts per output
-    and malformed-line counts per input.
+    The outputs are built in a staging folder named for the parameters, where a
+    run that was stopped goes on, and appear together by one rename.  A finished
+    run with the same parameters is left as it is; one with other ``days`` is
+    replaced.  Returns row counts per output and malformed-line counts per input.
     """
     day = _dt.date.fromisoformat(str(end_date)).isoformat()
-    base = f"{output.rstrip('/')}/end_date={day}"
+    final = f"{output.rstrip('/')}/end_date={day}"
+    fs = FileSystem(spark, final)
+    if fs.exists(f"{final}/{REPORT}"):
+        report = json.loads(fs.read_text(f"{final}/{REPORT}"))
+        if report.pop("days") == int(days):
+            return report
+    base = f"{output.rstrip('/')}/_staging-end_date={day}-days={int(days)}"
     lines = {t: read_table(spark, root, t) for t in
              ("sample_lines", "client_lines", "profile_lines", "user_tag_lines", "song_tag_lines")}
     parsed_samples = training.training_samples(lines["sample_lines"])
@@ -127,7 +143,7 @@ def run_nightly_feature_refresh(spark: SparkSession, root: str, output: str,
         "malformed": {name: spark.read.parquet(f"{base}/quarantine/{name}").count()
                       for name in malformed},
     }
-    fs = FileSystem(spark, base)
-    if not fs.exists(f"{base}/{SUCCESS_MARKER}"):
-        fs.touch(f"{base}/{SUCCESS_MARKER}")
+    fs.touch(f"{base}/{REPORT}", json.dumps({"days": int(days), **report}))
+    fs.touch(f"{base}/{SUCCESS_MARKER}")
+    replace_folder(spark, base, final)
     return report

@@ -36,7 +36,7 @@ def query_action_features(spark: SparkSession, root: str, end_date: str = DEFAUL
 def write_query_action_features(spark: SparkSession, root: str, output: str,
                                 end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS,
                                 skip_missing: bool = False) -> None:
-    """Replace ``output`` with the query features as one sorted CSV file with header."""
+    """Replace ``output`` with the query features as sorted CSV files with header."""
     write_sorted_csv(query_action_features(spark, root, end_date, days, skip_missing), output)
 
 
@@ -136,6 +136,11 @@ def action_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return log_reports.clean_action_log(read_action_log(spark, root))
 
 
+def _by_day(df: DataFrame, *columns: str, files: int = 8) -> DataFrame:
+    """Deal rows so that a table partitioned by ``dt`` gets at most ``files`` files per day."""
+    return df.repartition("dt", F.pmod(F.xxhash64(*columns), F.lit(files)))
+
+
 def run_action_log_ingest(spark: SparkSession, root: str, output: str,
                           days: list[str] | None = None) -> DataFrame:
     """Write the clean log partitioned by ``dt`` and return the repeat report.
@@ -146,19 +151,27 @@ def run_action_log_ingest(spark: SparkSession, root: str, output: str,
     logs = read_action_log(spark, root)
     if days:
         logs = logs.where(F.col("dt").isin(*[_dt.date.fromisoformat(d) for d in days]))
-    write_parquet(log_reports.clean_action_log(logs), output, partition_by=["dt"],
+    write_parquet(_by_day(log_reports.clean_action_log(logs), "q", "id"), output, partition_by=["dt"],
                   dynamic_partitions=True)
     return log_reports.log_repeat_report(logs)
 
 
+def _log_range(spark: SparkSession, root: str, first: _dt.date, last: _dt.date, days: int,
+               skip_missing: bool) -> DataFrame:
+    """The log days of all windows that end from ``first`` to ``last``."""
+    return day_scan.scan_trailing_days(read_action_log(spark, root), last, (last - first).days + days, skip_missing)
+
+
 def query_features_backfill(spark: SparkSession, root: str, first_end: str = "2024-01-07",
-                            last_end: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS) -> DataFrame:
+                            last_end: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS,
+                            skip_missing: bool = False) -> DataFrame:
     """Query features for every end date of a range, with an ``end_date`` column.
 
     Each date's window is independent.  The log is read once and reduced to
     per-day sums per (q, id); only those daily partial sums are fanned out to
     the end dates whose window holds their day (``days`` copies at most), so
     the whole range costs one pass over the log rather than one per date.
+    Fails on a day without rows unless ``skip_missing``.
     """
     first = _dt.date.fromisoformat(str(first_end))
     last = _dt.date.fromisoformat(str(last_end))
@@ -166,8 +179,7 @@ def query_features_backfill(spark: SparkSession, root: str, first_end: str = "20
         raise ValueError("last_end is before first_end")
     if int(days) < 1:
         raise ValueError("days must be >= 1")
-    logs = read_action_log(spark, root).where(
-        F.col("dt").between(F.lit(first - _dt.timedelta(days=int(days) - 1)), F.lit(last)))
+    logs = _log_range(spark, root, first, last, int(days), skip_missing)
     return backfill_features(logs, first, last, int(days))
 
 
@@ -182,7 +194,7 @@ def backfill_features(logs: DataFrame, first: _dt.date, last: _dt.date, days: in
 
 def run_query_features_backfill(spark: SparkSession, root: str, output: str,
                                 first_end: str = "2024-01-07", last_end: str = DEFAULT_END_DATE,
-                                days: int = DEFAULT_DAYS) -> list[str]:
+                                days: int = DEFAULT_DAYS, skip_missing: bool = False) -> list[str]:
     """Write one ``end_date=...`` partition per date, each published atomically.
 
     The log of the whole range is read once and reduced to daily sums per
@@ -205,10 +217,9 @@ def run_query_features_backfill(spark: SparkSession, root: str, output: str,
         d += _dt.timedelta(days=1)
     if not pending:
         return []
-    lo = pending[0] - _dt.timedelta(days=n - 1)
-    logs = read_action_log(spark, root).where(F.col("dt").between(F.lit(lo), F.lit(pending[-1])))
+    logs = _log_range(spark, root, pending[0], pending[-1], n, skip_missing)
     sums_path = scratch_path(spark, "backfill-daily-sums")
-    query_features.daily_counter_sums(logs).write.partitionBy("dt").parquet(sums_path)
+    _by_day(query_features.daily_counter_sums(logs), "q", "id").write.partitionBy("dt").parquet(sums_path)
     sums = spark.read.parquet(sums_path)
     written = []
     for d in pending:

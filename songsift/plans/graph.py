@@ -111,6 +111,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
             last_q, last_s = qr, sr
             if max(dq or 0.0, ds or 0.0) < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} steps")
     return qr.select(F.lit("query").alias("kind"), F.col("queryid").cast("bigint").alias("node"),
                      F.col("r").alias("score")).unionByName(
         sr.select(F.lit("song").alias("kind"), F.col("song").alias("node"), F.col("r").alias("score")))

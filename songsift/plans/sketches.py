@@ -1,25 +1,24 @@
 """Approximate aggregates with bounded memory per group.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``),
+* distinct counts use HyperLogLog sketches, which start small and grow with the
+  number of distinct values,
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``),
-* heavy hitters use the Misra-Gries summary: each task keeps at most ``k``
-  counters while it streams its rows, the per-task summaries are merged by
-  summing and pruning, and every count is under-estimated by at most
-  ``n / (k + 1)``.
+* heavy hitters use a frequent-items sketch (``approx_top_k``) with a fixed
+  number of counters.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from songsift.functions.queryid import query_id
 
 
-def approx_distinct_users_per_query(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_users_per_query(samples: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Approximate distinct users per sample query id text."""
-    return samples.groupBy("queryid").agg(F.approx_count_distinct("uid", rsd).alias("users"))
+    return samples.groupBy("queryid").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", log_buckets)).alias("users"))
 
 
 def approx_daily_total_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -33,71 +32,23 @@ def approx_daily_total_quantiles(logs: DataFrame, accuracy: int = 10_000) -> Dat
 
 def approx_distinct_queries_per_day(logs: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct query ids among the non-null texts of each day."""
-    keyed = logs.where(F.col("q").isNotNull()).select("dt", query_id("q").alias("queryid"))
+    texts = logs.where(F.col("q").isNotNull()).select("dt", "q").distinct()
+    keyed = texts.select("dt", query_id("q").alias("queryid"))
     return keyed.groupBy("dt").agg(F.approx_count_distinct("queryid", rsd).alias("queries"))
 
 
-def _merge(k: int, min_share: float | None = None, raw: bool = False):
-    """Task function: sum summary rows and prune to ``k`` counters
-    (Misra-Gries reduction); the null key carries row totals.
-
-    With ``min_share`` (final level) emit only counters whose estimate reaches
-    that share of all rows, and no total row.  With ``raw`` the input rows
-    are records (count 1 each, no total rows yet).  The returned function
-    refers to nothing but pandas and its own closure, so executors need no
-    copy of this package to run it.
-    """
-    def prune(counts: dict) -> dict:
-        if len(counts) <= k:
-            return counts
-        delta = sorted(counts.values(), reverse=True)[k]
-        return {key: c - delta for key, c in counts.items() if c > delta}
-
-    def merge(batches):
-        import pandas
-
-        counts: dict = {}
-        rows = 0
-        for batch in batches:
-            is_total = batch["queryid"].isna()
-            rows += int(batch["count"].sum() if raw else batch.loc[is_total, "count"].sum())
-            part = batch.loc[~is_total]
-            for key, c in part.groupby("queryid")["count"].sum().items():
-                counts[int(key)] = counts.get(int(key), 0) + int(c)
-            counts = prune(counts)
-        if min_share is None:
-            keys = list(counts.keys()) + [None]
-            values = list(counts.values()) + [rows]
-        else:
-            kept = {key: c for key, c in counts.items() if c >= min_share * rows}
-            keys, values = list(kept.keys()), list(kept.values())
-        yield pandas.DataFrame({"queryid": pandas.array(keys, dtype="Int32"),
-                                "count": pandas.array(values, dtype="int64")})
-    return merge
-
-
-def approx_heavy_queries(logs: DataFrame, min_share: float = 0.001,
-                         max_error_share: float = 0.00025, fan_in: int = 16) -> DataFrame:
+def approx_heavy_queries(logs: DataFrame, min_share: float = 0.001, max_error_share: float = 0.00025) -> DataFrame:
     """Query ids holding at least ``min_share`` of the non-null-text records.
 
-    One pass over the log: each task streams its rows into at most ``k``
-    counters (``k + 1 >= 1 / max_error_share``).  The per-task summaries are
-    merged in a tree, ``fan_in`` summaries per task and level, so no task ever
-    holds more than ``fan_in * k`` rows.  Every estimate is below the true
-    count by at most ``max_error_share`` of all rows; ids are reported when
-    the estimate reaches ``min_share - max_error_share`` of the rows, so every
-    id at or above ``min_share`` appears and none below
-    ``min_share - 2 * max_error_share``.
+    One pass over the log: each task keeps a bounded number of counters, and
+    estimates are off by at most ``max_error_share`` of all rows.  Ids are
+    reported when the estimate reaches ``min_share - max_error_share``, so every
+    id at or above ``min_share`` appears and none below ``min_share - 2 *
+    max_error_share``.
     """
-    k = int(1.0 / max_error_share)
-    schema = T.StructType([T.StructField("queryid", T.IntegerType(), True),
-                           T.StructField("count", T.LongType(), False)])
+    counters = int(3.5 / max_error_share)
+    most = int(1 / (min_share - 2 * max_error_share)) + 1
     keyed = logs.where(F.col("q").isNotNull()).select(query_id("q").alias("queryid"))
-    ones = keyed.select("queryid", F.lit(1).cast("bigint").alias("count"))
-    level = ones.mapInPandas(_merge(k, raw=True), schema)
-    parts = keyed.rdd.getNumPartitions()
-    while parts > fan_in:
-        parts = -(-parts // fan_in)
-        level = level.repartition(parts).mapInPandas(_merge(k), schema)
-    final = level.repartition(1).mapInPandas(_merge(k, min_share - max_error_share), schema)
-    return final.select("queryid", F.col("count").alias("est_rows"))
+    top = keyed.agg(F.expr(f"approx_top_k(queryid, {most}, {counters})").alias("top"), F.count("*").alias("rows"))
+    return top.select("rows", F.inline("top").alias("queryid", "est_rows")).where(
+        F.col("est_rows") >= F.lit(min_share - max_error_share) * F.col("rows")).select("queryid", "est_rows")

@@ -9,6 +9,7 @@ row groups of the window are decoded.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,8 +101,8 @@ def scan_day_directories(spark, root: str, window: list[_dt.date], layout: str =
     """Read a log stored one directory per day (``<root>/<layout>``) for ``window``.
 
     Only the window's directories are listed and read.  A missing directory
-    fails unless ``skip_missing``.  The day is taken from the file path into
-    ``dt_col``, since such files do not carry it as a column.  ``options``
+    fails unless ``skip_missing``.  The day is taken from the part of the file
+    path that ``layout`` describes into ``dt_col``, since such files do not carry it as a column.  ``options``
     are passed to the reader (for example a ``timestampFormat``).
     """
     from songsift.sources.sinks import FileSystem
@@ -122,7 +123,8 @@ def scan_day_directories(spark, root: str, window: list[_dt.date], layout: str =
         empty = spark.createDataFrame([], schema) if schema is not None else spark.createDataFrame([], "value string")
         return empty.withColumn(dt_col, F.lit(None).cast("date"))
     df = reader.load(present)
-    day = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), r"(\d{4}-\d{2}-\d{2})", 1))
+    folder = re.escape(layout).replace(re.escape("{day}"), r"(\d{4}-\d{2}-\d{2})")
+    day = F.to_date(F.regexp_extract(F.col("_metadata.file_path"), f"/{folder}/[^/]+$", 1))
     return df.withColumn(dt_col, day)
 
 

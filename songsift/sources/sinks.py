@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+# Stands for null in CSV files, where an empty field is an empty text.
+NULL_TEXT = "\\N"
+
+
 def _narrow(df: DataFrame, max_files: int | None) -> DataFrame:
     return df.coalesce(int(max_files)) if max_files else df
 
@@ -19,11 +23,12 @@ def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
     """Replace ``path`` with CSV files that carry a header line.
 
     Text is written exactly: surrounding blanks are kept (Spark trims them by
-    default), so raw values such as `` 1`` survive a CSV hand-off.
+    default), so raw values such as `` 1`` survive a CSV hand-off, and null is
+    written as ``\\N`` to tell it from empty text.
     """
     (_narrow(df, max_files).write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("nullValue", NULL_TEXT).csv(path))
 
 
 def write_json(df: DataFrame, path: str, max_files: int | None = None) -> None:
@@ -45,8 +50,8 @@ def write_parquet(df: DataFrame, path: str, max_files: int | None = None,
 
 
 def write_sorted_csv(df: DataFrame, path: str) -> None:
-    """CSV of an ordered result in one file, keeping the order."""
-    write_csv(df, path, max_files=1)
+    """CSV of an ordered result: each file is sorted, and so are the files by name."""
+    write_csv(df, path)
 
 
 class FileSystem:
@@ -96,6 +101,21 @@ class FileSystem:
             stream.close()
 
 
+def replace_folder(spark: SparkSession, staging: str, final_path: str) -> None:
+    """Move a finished ``staging`` folder to ``final_path`` as a whole.
+
+    What was there before is kept beside it under a name that starts with
+    ``_replaced-``, which table readers skip.
+    """
+    fs = FileSystem(spark, final_path)
+    parent, _, leaf = final_path.rstrip("/").rpartition("/")
+    fs.mkdirs(parent)
+    if fs.exists(final_path):
+        fs.rename(final_path, f"{parent}/_replaced-{leaf}-{uuid.uuid4().hex}")
+    if not fs.rename(staging, final_path):
+        raise OSError(f"could not publish {staging} as {final_path}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its success marker exists)."""
     return FileSystem(spark, path).exists(f"{path.rstrip('/')}/{SUCCESS_MARKER}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from songsift import schemas
+from songsift.sources.sinks import NULL_TEXT
 
 
 def table_path(root: str, name: str) -> str:
@@ -48,24 +49,13 @@ def scan_csv(spark: SparkSession, path: str | list[str],
     :func:`songsift.sources.sinks.write_csv`.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", NULL_TEXT))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer partitions than the cluster has cores.
-
-    Used before CPU-heavy per-row work (such as parsing tag lists).  Only a
-    small or unsplittable input yields so few partitions; it is spread
-    round-robin at little cost.  Large inputs already have more partitions
-    than cores and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_action_log(spark: SparkSession, root: str) -> DataFrame:
     """The search-action log of a table folder, read with its declared schema."""
     return spark.read.schema(schemas.ACTION_LOG_SCHEMA).parquet(table_path(root, "action_log"))

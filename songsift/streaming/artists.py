@@ -5,7 +5,7 @@ updates, deletes and invalid records alike), so that records arriving later
 are ordered correctly against it.  Each merge writes a new version folder
 ``<table>/version=<n>/``; readers use the newest complete version.  Merging
 is a per-ID "latest record wins" aggregate, so applying the same records
-twice changes nothing, and a replayed batch rewrites its own version.
+twice changes nothing.
 """
 
 from __future__ import annotations
@@ -91,9 +91,13 @@ def upsert_feed(spark: SparkSession, table: str, feed: DataFrame) -> int:
 
 def start_artist_alias_upsert(stream: DataFrame, table: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Merge every micro-batch of the streamed feed into the table (version = batch id)."""
+    """Merge every micro-batch of the streamed feed into the table as its next version.
+
+    The table may already hold artists.  A batch that is replayed after a stop is
+    merged once more, which changes nothing.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_artist_records(batch.sparkSession, table, batch, int(batch_id))
+        upsert_feed(batch.sparkSession, table, batch)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_to_completion(writer, available_now)
 

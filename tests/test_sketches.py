@@ -31,13 +31,13 @@ def test_heavy_queries_bounds(spark):
         assert abs(est - exact[qid]) <= 0.0005 * n
 
 
-def test_heavy_queries_tree_merge(spark):
+def test_heavy_queries_over_many_partitions(spark):
     logs = read_action_log(spark, _root()).repartition(40)
     from songsift.plans.sketches import approx_heavy_queries
     keyed = logs.where(F.col("q").isNotNull()).select(query_id("q").alias("queryid"))
     n = keyed.count()
     exact = {r.queryid: r["count"] for r in keyed.groupBy("queryid").count().collect()}
-    got = {r.queryid: r.est_rows for r in approx_heavy_queries(logs, fan_in=4).collect()}
+    got = {r.queryid: r.est_rows for r in approx_heavy_queries(logs).collect()}
     assert {q for q, c in exact.items() if c >= 0.001 * n} <= set(got)
     assert all(abs(e - exact[q]) <= 0.0005 * n for q, e in got.items())
 

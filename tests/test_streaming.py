@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Row
 
 from conftest import rows_of
+from pyspark.sql import functions as F
 from songsift.plans import catalog, log_reports, query_features
 from songsift.schemas import ACTION_LOG_SCHEMA, ARTIST_FEED_SCHEMA, METRICS
 from songsift.streaming import artists, ingest, search
@@ -146,3 +147,26 @@ def test_replayed_batch_replaces_its_own_rows(spark, scratch_dir):
     got = read_batches(spark, table)
     assert got.count() == 4
     assert sorted(r.batch_id for r in got.collect()) == [0, 0, 1, 1]
+
+
+def test_ingest_keeps_a_first_delivery_that_comes_late(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, x) for x in ("src", "out", "ck"))
+    late, early = SPEC_A[:len(SPEC_A) // 2], SPEC_A[len(SPEC_A) // 2:] + SPEC_B
+    for name, spec in (("f1", early), ("f2", late), ("f3", late)):
+        _deliver(spark, src, name, spec)
+        ingest.start_action_log_ingest(_stream(spark, src), out, ck)
+    want = log_reports.clean_action_log(spark.createDataFrame(_rows(SPEC_A + SPEC_B), ACTION_LOG_SCHEMA))
+    assert sorted(rows_of(ingest.clean_log(spark, out)), key=str) == sorted(rows_of(want), key=str)
+
+
+def test_artist_stream_keeps_artists_of_a_filled_table(spark, scratch_dir):
+    src, table, ck = (os.path.join(scratch_dir, x) for x in ("src", "table", "ck"))
+    schema = "op string, ts timestamp, dataFields struct<ID: bigint, Name: string, AliasKeyword: string, Valid: bigint>"
+    # Made-up artists: one already in the table, one that the stream brings.
+    feed = spark.sql("SELECT 'ADD' AS op, timestamp'2024-01-01' AS ts, "
+                     "named_struct('ID', 1L, 'Name', 'a', 'AliasKeyword', 'x', 'Valid', 99L) AS dataFields")
+    artists.upsert_feed(spark, table, feed)
+    new = feed.withColumn("dataFields", F.col("dataFields").withField("ID", F.lit(2).cast("bigint")))
+    spark.createDataFrame(new.collect(), schema).write.parquet(os.path.join(src, "f1"))
+    artists.start_artist_alias_upsert(artist_feed_stream(spark, os.path.join(src, "*"), 1), table, ck)
+    assert sorted(r.ID for r in artists.alias_table(spark, table).collect()) == [1, 2]
