@@ -18,9 +18,9 @@ from songsift.llm.substring import remove_repeated_passages
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letter and those that no learned language fits better than the others."""
+    """Drop documents whose language can't be told because they hold no letter."""
     predicted = predict_language(docs, train_context_trees(docs))
-    return predicted.where("lang_pred != 'und' AND score >= 0.5").select(*docs.columns)
+    return predicted.where("lang_pred != 'und'").select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
