@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from songsift.llm.logistic import fit_logistic, sigmoid
+from songsift.llm.storage import stored
 from songsift.llm.words import texts
 
 PARAMETERS = dict(window_log=17, hash_log=15, chain_log=15, search_log=3, min_match=5,
@@ -77,12 +78,16 @@ def _measured(docs: DataFrame, model: CompressionDistance, text_col: str, keep:
     return rows.mapInArrow(measure, f"row {rows.schema['row'].dataType.simpleString()}, saving double, score double")
 
 
-def train_compression_distance(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", key_col: str = "doc_id",
+def train_compression_distance(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                               key_col: str = "doc_id",
                                documents_per_class: int = 4000, toxic_words: int = 200, ordinary_words: int = 6000,
                                least_documents: int = 5, least_share: float = 0.01,
                                least_ratio: float = 10.0, window: int = 16) -> CompressionDistance:
     """Train dictionaries and calibration on about ``documents_per_class`` random documents of each label, copies counting once.
 
+    ``labels`` gives the label of each ``key_col``.  The sample is drawn there
+    first, so only its own texts are moved.
+
     Two thirds of the sample give the dictionaries, the rest the calibration, so
     that it sees savings on text the dictionaries were not made from.  A word is
     characteristic of toxic text if it occurs in ``least_documents`` and in
@@ -91,12 +96,15 @@ def train_compression_distance(docs: DataFrame, text_col: str = "text", label_co
     Rows without a text or label are left out; without both labels every text
     scores 0.
     """
-    rows = docs.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
+    rows = labels.where(F.col(label_col).isin(0, 1)).select(key_col, label_col)
     sizes = {int(r[0]): r[1] for r in rows.groupBy(label_col).count().collect()}
     if len(sizes) < 2:
         return CompressionDistance(b"", b"", window)
     share = F.when(F.col(label_col) == 1, documents_per_class / sizes[1]).otherwise(documents_per_class / sizes[0])
-    chosen = rows.where(F.pmod(F.xxhash64(key_col, F.lit("toxicity")), F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates([text_col])
+    keys = stored(rows.where(F.pmod(F.xxhash64(key_col, F.lit("toxicity")), F.lit(1 << 30)) < share * (1 << 30)),
+                  "toxicity-sample")
+    chosen = stored(docs.where(F.col(text_col).isNotNull()).select(key_col, text_col).join(keys, key_col)
+                    .dropDuplicates([text_col]), "toxicity-texts")
     for_words = F.pmod(F.xxhash64(key_col, F.lit("dictionary")), F.lit(3)) > 0
     lowered = F.translate(text_col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = (chosen.where(for_words)
@@ -134,5 +142,5 @@ def toxicity(spark, root: str) -> DataFrame:
     docs = (spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
             .withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0))
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    model = train_compression_distance(docs.where("NOT held_out").join(labels, "doc_id"))
+    model = train_compression_distance(docs.where("NOT held_out"), labels)
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")

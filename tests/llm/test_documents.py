@@ -133,7 +133,7 @@ def test_mixture_keeps_null_source_and_columns(docs):
 def test_learned_scores_on_odd_texts(docs):
     scored = score_quality(docs).collect()
     assert len(scored) == docs.count() and all(0 <= r.quality_score <= 1 for r in scored)
-    none = train_compression_distance(docs.withColumn("toxic", F.lit(0)))
+    none = train_compression_distance(docs, docs.select("doc_id", F.lit(0).alias("toxic")))
     assert all(r.score < 1e-9 and r.predicted == 0 for r in score_toxicity(docs, none).collect())
 
 
@@ -148,6 +148,6 @@ def test_toxicity_from_made_up_insults(spark):
             text[rng.randrange(80)], text[rng.randrange(80)] = rng.choices(bad, k=2)
         rows.append((i, " ".join(text), int(i % 3 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = train_compression_distance(docs.where("doc_id < 700"))
+    model = train_compression_distance(docs.where("doc_id < 700"), docs)
     right = [r.predicted == r.toxic for r in score_toxicity(docs.where("doc_id >= 700"), model).collect()]
     assert sum(right) / len(right) > 0.9
