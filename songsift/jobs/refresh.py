@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from songsift.jobs import search_log
 from songsift.jobs.search_log import DEFAULT_DAYS, DEFAULT_END_DATE
 from songsift.plans import training, users
-from songsift.sources.sinks import SUCCESS_MARKER, FileSystem, publish, replace_folder, write_parquet
+from songsift.sources.sinks import SUCCESS_MARKER, FileSystem, beside, publish, replace_folder, write_parquet
 from songsift.sources.tables import read_table
 
 # Row counts of a finished run and the parameters it was made with.
@@ -49,8 +48,7 @@ def run_training_table_from_raw(spark: SparkSession, root: str, output: str,
     A previous output is replaced as a whole once everything is written.  Returns
     the number of malformed lines per input.
     """
-    parent, _, leaf = output.rstrip("/").rpartition("/")
-    out = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex}"
+    out = beside(output, "staging")
     parsed = {
         "sample_lines": training.training_samples(read_table(spark, root, "sample_lines")),
         "client_lines": users.user_client_features(read_table(spark, root, "client_lines")),
@@ -94,7 +92,7 @@ def run_nightly_feature_refresh(spark: SparkSession, root: str, output: str,
         report = json.loads(fs.read_text(f"{final}/{REPORT}"))
         if report.pop("days") == int(days):
             return report
-    base = f"{output.rstrip('/')}/_staging-end_date={day}-days={int(days)}"
+    base = beside(final, "staging", f"days-{int(days)}")
     lines = {t: read_table(spark, root, t) for t in
              ("sample_lines", "client_lines", "profile_lines", "user_tag_lines", "song_tag_lines")}
     parsed_samples = training.training_samples(lines["sample_lines"])

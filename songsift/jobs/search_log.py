@@ -136,9 +136,9 @@ def action_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return log_reports.clean_action_log(read_action_log(spark, root))
 
 
-def _by_day(df: DataFrame, *columns: str, files: int = 8) -> DataFrame:
-    """Deal rows so that a table partitioned by ``dt`` gets at most ``files`` files per day."""
-    return df.repartition("dt", F.pmod(F.xxhash64(*columns), F.lit(files)))
+def _by_day(df: DataFrame, *columns: str, files: int = 8, day: str = "dt") -> DataFrame:
+    """Deal rows so that a table partitioned by ``day`` gets at most ``files`` files per day."""
+    return df.repartition(day, F.pmod(F.xxhash64(*columns), F.lit(files)))
 
 
 def run_action_log_ingest(spark: SparkSession, root: str, output: str,
@@ -231,6 +231,25 @@ def run_query_features_backfill(spark: SparkSession, root: str, output: str,
     return written
 
 
+def query_feature_table(spark: SparkSession, root: str, output: str | None = None,
+                        first_end: str = "2024-01-07", last_end: str = DEFAULT_END_DATE,
+                        days: int = DEFAULT_DAYS) -> DataFrame:
+    """Publish the query features of a range of end dates in the table at ``output``.
+
+    The table has one folder ``end_date=yyyy-MM-dd`` per date.  The dates of the
+    range are replaced, each by one rename, and all others stay, so a range may be
+    published again or in overlapping pieces.  Returns the range as read back;
+    without ``output`` the table is a new one below the shared checkpoint folder.
+    """
+    from songsift.session import scratch_path
+    table = output or scratch_path(spark, "query-feature-table")
+    features = query_features_backfill(spark, root, first_end, last_end, days)
+    write_parquet(_by_day(features, "queryid", day="end_date"), table, partition_by=["end_date"],
+                  dynamic_partitions=True)
+    return spark.read.parquet(table).where(F.col("end_date").between(
+        F.lit(first_end).cast("date"), F.lit(last_end).cast("date"))).select(*features.columns)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _M = quoted_metrics()

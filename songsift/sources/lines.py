@@ -74,8 +74,11 @@ def scan_delimited(lines: DataFrame, fields: dict[str, int], min_fields: int,
 
 
 def read_lines(spark, path: str | list[str]) -> DataFrame:
-    """Read raw text files as one ``value`` column per line."""
-    return spark.read.text(path)
+    """Read raw text files as one ``value`` column per line.
+
+    Only a line feed ends a line, so a carriage return stays in its last field.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def scan_delimited_file(spark, path: str | list[str], fields: dict[str, int], min_fields: int,

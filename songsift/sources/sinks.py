@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-
-# Stands for null in CSV files, where an empty field is an empty text.
-NULL_TEXT = "\\N"
+# Both ways of a CSV hand-off: a quote inside a text is doubled, backslashes are
+# ordinary characters and surrounding blanks are kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _narrow(df: DataFrame, max_files: int | None) -> DataFrame:
@@ -22,13 +22,9 @@ def _narrow(df: DataFrame, max_files: int | None) -> DataFrame:
 def write_csv(df: DataFrame, path: str, max_files: int | None = None) -> None:
     """Replace ``path`` with CSV files that carry a header line.
 
-    Text is written exactly: surrounding blanks are kept (Spark trims them by
-    default), so raw values such as `` 1`` survive a CSV hand-off, and null is
-    written as ``\\N`` to tell it from empty text.
+    Text is written exactly: null is an empty field, empty text is ``""``.
     """
-    (_narrow(df, max_files).write.mode("overwrite").option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", NULL_TEXT).csv(path))
+    _narrow(df, max_files).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_json(df: DataFrame, path: str, max_files: int | None = None) -> None:
@@ -54,6 +50,16 @@ def write_sorted_csv(df: DataFrame, path: str) -> None:
     write_csv(df, path)
 
 
+def beside(path: str, purpose: str, name: str | None = None) -> str:
+    """A folder next to ``path`` that readers of their parent skip.
+
+    Spark passes over names that start with ``_`` only if they hold no ``=``,
+    so the one in ``end_date=2024-03-31`` is replaced.
+    """
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    return f"{parent}/_{purpose}-{leaf.replace('=', '-')}-{name or uuid.uuid4().hex}"
+
+
 class FileSystem:
     """Thin access to the Hadoop file system of a path (HDFS, S3, local)."""
 
@@ -108,10 +114,9 @@ def replace_folder(spark: SparkSession, staging: str, final_path: str) -> None:
     ``_replaced-``, which table readers skip.
     """
     fs = FileSystem(spark, final_path)
-    parent, _, leaf = final_path.rstrip("/").rpartition("/")
-    fs.mkdirs(parent)
+    fs.mkdirs(final_path.rstrip("/").rpartition("/")[0])
     if fs.exists(final_path):
-        fs.rename(final_path, f"{parent}/_replaced-{leaf}-{uuid.uuid4().hex}")
+        fs.rename(final_path, beside(final_path, "replaced"))
     if not fs.rename(staging, final_path):
         raise OSError(f"could not publish {staging} as {final_path}")
 
@@ -134,13 +139,12 @@ def publish(spark: SparkSession, write, final_path: str) -> bool:
     final_path = final_path.rstrip("/")
     if fs.exists(f"{final_path}/{SUCCESS_MARKER}"):
         return False
-    parent, _, leaf = final_path.rpartition("/")
-    staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex}"
+    staging = beside(final_path, "staging")
     write(staging)
-    fs.mkdirs(parent)
+    fs.mkdirs(final_path.rpartition("/")[0])
     if fs.exists(final_path):
         # an incomplete earlier attempt: keep it aside under a unique name
-        fs.rename(final_path, f"{parent}/_incomplete-{leaf}-{uuid.uuid4().hex}")
+        fs.rename(final_path, beside(final_path, "incomplete"))
     if not fs.rename(staging, final_path):
         raise OSError(f"could not publish {staging} as {final_path}")
     return True

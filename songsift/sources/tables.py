@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from songsift import schemas
-from songsift.sources.sinks import NULL_TEXT
+from songsift.sources.sinks import CSV_OPTIONS
 
 
 def table_path(root: str, name: str) -> str:
@@ -45,12 +45,11 @@ def scan_csv(spark: SparkSession, path: str | list[str],
              schema: T.StructType | str | None = None) -> DataFrame:
     """Read CSV with a header line; every column is a string unless a schema is given.
 
-    Surrounding blanks are kept and quoted values may span lines, matching
-    :func:`songsift.sources.sinks.write_csv`.
+    Text comes back as :func:`songsift.sources.sinks.write_csv` wrote it: an
+    empty field is null and ``""`` is empty text.  Quoted values may span lines.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("nullValue", NULL_TEXT))
+    # With the default null value, "", the reader would turn empty text into null.
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue="\0")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
