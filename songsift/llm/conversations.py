@@ -37,18 +37,23 @@ def _threads(replies: DataFrame) -> DataFrame:
     """First message of each reply's thread and the number of replies up to it.
 
     Every round doubles the distance looked back, so a thread of n messages
-    takes about log2(n) rounds.
+    takes about log2(n) rounds.  Replies whose thread is found leave the rounds.
     """
-    found = replies.select("conv", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth")).checkpoint()
+    found = None
+    going = replies.select("conv", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth"),
+                           F.lit(False).alias("ended")).checkpoint()
     while True:
-        back = found.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("further"), F.col("depth").alias("more"))
-        found = (found.join(back, ["conv", "thread"], "left")
-                 .select("conv", "turn", F.coalesce("further", "thread").alias("thread"),
-                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                         F.col("further").isNotNull().alias("moved")).checkpoint())
-        if found.where("moved").isEmpty():
-            return found.select("conv", "turn", "thread", "depth")
-        found = found.drop("moved")
+        known = going if found is None else going.unionAll(found)
+        back = known.select("conv", F.col("turn").alias("thread"), F.col("thread").alias("further"),
+                            F.col("depth").alias("more"), F.col("ended").alias("last"))
+        looked = (going.join(back, ["conv", "thread"], "left")
+                  .select("conv", "turn", F.coalesce("further", "thread").alias("thread"),
+                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                          F.coalesce("last", F.lit(True)).alias("ended")).checkpoint())
+        ended, going = looked.where("ended"), looked.where("NOT ended")
+        found = ended if found is None else found.unionAll(ended)
+        if going.isEmpty():
+            return found.drop("ended")
 
 
 def link_quotes(messages: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",

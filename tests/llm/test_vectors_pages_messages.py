@@ -70,3 +70,14 @@ def test_quotes_become_replies(spark):
     assert {k[1]: (r.thread, r.depth) for k, r in got.items() if k[0] == 1 and k[1] < 5} == {0: (0, 0), 1: (0, 1), 2: (0, 2), 3: (0, 1), 4: (4, 0)}
     assert [got[1, t].text for t in range(7)] == ["Shall we meet?\nAt noon.", "Yes.", "Good.", "I can't.", "Hm.", None, ""]
     assert got[2, 1].reply_to is None and got[None, 1].text == ""
+
+
+def test_threads_of_any_length_are_followed_to_their_start(spark):
+    # Made-up messages: a chain of 21, one answered by all others, and a chain that branches.
+    chain = [(1, i, "a", (f"> line {i - 1}\n" if i else "") + f"line {i}") for i in range(21)]
+    star = [(2, i, "a", ("> first\n" if i else "") + ("first" if i == 0 else f"answer {i}")) for i in range(9)]
+    branches = [(3, i, "a", (f"> note {(i - 1) // 2}\n" if i else "") + f"note {i}") for i in range(15)]
+    got = {(r.conv_id, r.turn): (r.thread, r.depth) for r in link_quotes(spark.createDataFrame(
+        chain + star + branches, "conv_id long, turn long, role string, text string")).collect()}
+    assert got == ({(1, i): (0, i) for i in range(21)} | {(2, i): (0, min(i, 1)) for i in range(9)}
+                   | {(3, i): (0, (i + 1).bit_length() - 1) for i in range(15)})
