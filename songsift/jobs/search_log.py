@@ -136,7 +136,7 @@ def action_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return log_reports.clean_action_log(read_action_log(spark, root))
 
 
-def _by_day(df: DataFrame, *columns: str, files: int = 8, day: str = "dt") -> DataFrame:
+def by_day(df: DataFrame, *columns: str, files: int = 8, day: str = "dt") -> DataFrame:
     """Deal rows so that a table partitioned by ``day`` gets at most ``files`` files per day."""
     return df.repartition(day, F.pmod(F.xxhash64(*columns), F.lit(files)))
 
@@ -151,12 +151,12 @@ def run_action_log_ingest(spark: SparkSession, root: str, output: str,
     logs = read_action_log(spark, root)
     if days:
         logs = logs.where(F.col("dt").isin(*[_dt.date.fromisoformat(d) for d in days]))
-    write_parquet(_by_day(log_reports.clean_action_log(logs), "q", "id"), output, partition_by=["dt"],
+    write_parquet(by_day(log_reports.clean_action_log(logs), "q", "id"), output, partition_by=["dt"],
                   dynamic_partitions=True)
     return log_reports.log_repeat_report(logs)
 
 
-def _log_range(spark: SparkSession, root: str, first: _dt.date, last: _dt.date, days: int,
+def log_range(spark: SparkSession, root: str, first: _dt.date, last: _dt.date, days: int,
                skip_missing: bool) -> DataFrame:
     """The log days of all windows that end from ``first`` to ``last``."""
     return day_scan.scan_trailing_days(read_action_log(spark, root), last, (last - first).days + days, skip_missing)
@@ -179,7 +179,7 @@ def query_features_backfill(spark: SparkSession, root: str, first_end: str = "20
         raise ValueError("last_end is before first_end")
     if int(days) < 1:
         raise ValueError("days must be >= 1")
-    logs = _log_range(spark, root, first, last, int(days), skip_missing)
+    logs = log_range(spark, root, first, last, int(days), skip_missing)
     return backfill_features(logs, first, last, int(days))
 
 
@@ -217,9 +217,9 @@ def run_query_features_backfill(spark: SparkSession, root: str, output: str,
         d += _dt.timedelta(days=1)
     if not pending:
         return []
-    logs = _log_range(spark, root, pending[0], pending[-1], n, skip_missing)
+    logs = log_range(spark, root, pending[0], pending[-1], n, skip_missing)
     sums_path = scratch_path(spark, "backfill-daily-sums")
-    _by_day(query_features.daily_counter_sums(logs), "q", "id").write.partitionBy("dt").parquet(sums_path)
+    by_day(query_features.daily_counter_sums(logs), "q", "id").write.partitionBy("dt").parquet(sums_path)
     sums = spark.read.parquet(sums_path)
     written = []
     for d in pending:
@@ -244,7 +244,7 @@ def query_feature_table(spark: SparkSession, root: str, output: str | None = Non
     from songsift.session import scratch_path
     table = output or scratch_path(spark, "query-feature-table")
     features = query_features_backfill(spark, root, first_end, last_end, days)
-    write_parquet(_by_day(features, "queryid", day="end_date"), table, partition_by=["end_date"],
+    write_parquet(by_day(features, "queryid", day="end_date"), table, partition_by=["end_date"],
                   dynamic_partitions=True)
     return spark.read.parquet(table).where(F.col("end_date").between(
         F.lit(first_end).cast("date"), F.lit(last_end).cast("date"))).select(*features.columns)

@@ -27,9 +27,9 @@ def line_fields_sql(value: str = "value") -> str:
     return f"string_split(regexp_replace({value}, '\\t+\\z', ''), chr(9))"
 
 
-def tag_vectors_sql(table: str, key: str, vocabulary=None) -> str:
+def tag_vectors_sql(table: str, key: str, vocabulary=None, number: str = "FLOAT") -> str:
     """DuckDB statement of the taste vector of each well-formed tag line of
-    ``table``: ``line_no``, ``key`` and one float column per vocabulary tag."""
+    ``table``: ``line_no``, ``key`` and one ``number`` column per vocabulary tag."""
     from songsift.schemas import TAG_VOCABULARY
     vocab = vocabulary or TAG_VOCABULARY
     entries = "list_filter(string_split(a[2], ','), lambda e: e <> '')"
@@ -40,7 +40,7 @@ def tag_vectors_sql(table: str, key: str, vocabulary=None) -> str:
     for tag in vocab:
         lit = tag.replace("'", "''")
         last = f"list_filter(e, lambda x: string_split(x, ':')[1] = '{lit}')[-1]"
-        cols.append(f"coalesce(CAST(string_split({last}, ':')[2] AS FLOAT), 0.0::FLOAT) AS \"{tag}\"")
+        cols.append(f"coalesce(CAST(string_split({last}, ':')[2] AS {number}), 0.0::{number}) AS \"{tag}\"")
     return f"""
 SELECT line_no, {key}, {", ".join(cols)}
 FROM (SELECT line_no, a[1] AS {key}, {entries} AS e

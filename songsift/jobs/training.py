@@ -74,6 +74,16 @@ def samples_with_features(spark: SparkSession, root: str, end_date: str = DEFAUL
         query_action_features(spark, root, end_date, days, skip_missing, ordered=False))
 
 
+def training_table_with_taste(spark: SparkSession, root: str, end_date: str = DEFAULT_END_DATE,
+                              days: int = DEFAULT_DAYS) -> DataFrame:
+    """The training table with how well each query's top song fits the user's taste."""
+    return training.training_table_with_taste(
+        training_samples(spark, root), user_client_features(spark, root), user_profile_features(spark, root),
+        query_action_features(spark, root, end_date, days, ordered=False),
+        users.taste_directions(_lines(spark, root, "user_tag_lines"), "uid"),
+        users.taste_directions(_lines(spark, root, "song_tag_lines"), "song_id"))
+
+
 def write_samples_with_features(spark: SparkSession, root: str, output: str,
                                 end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS,
                                 skip_missing: bool = False) -> None:
@@ -347,3 +357,17 @@ t AS ({tag_vectors_sql('song_tag_lines', 'song_id')})
 SELECT k.queryid, {_TAGS}
 FROM k LEFT JOIN q ON q.queryid = k.queryid LEFT JOIN t ON t.song_id = q.song
 """
+
+_TASTE = "[" + ", ".join(f'"{t}"' for t in TAG_VOCABULARY) + "]"
+
+TRAINING_TABLE_WITH_TASTE_SQL = f"""
+WITH s AS ({TRAINING_SAMPLES_SQL}), c AS ({USER_CLIENT_FEATURES_SQL}),
+p AS ({USER_PROFILE_FEATURES_SQL}), q AS ({_QAF}),
+u AS (SELECT uid, {_TASTE} AS v FROM ({tag_vectors_sql('user_tag_lines', 'uid', number='DOUBLE')})),
+t AS (SELECT song_id, {_TASTE} AS v FROM ({tag_vectors_sql('song_tag_lines', 'song_id', number='DOUBLE')}))
+SELECT s.uid, s.queryid, s.label, c.client, p.gender, {quoted_metrics('q.')},
+       CASE WHEN list_bool_or(list_transform(u.v, lambda x: x <> 0)) AND list_bool_or(list_transform(t.v, lambda x: x <> 0))
+            THEN list_cosine_similarity(u.v, t.v) END AS taste_match
+FROM s LEFT JOIN c ON c.uid = s.uid LEFT JOIN p ON p.uid = s.uid LEFT JOIN u ON u.uid = s.uid
+LEFT JOIN q ON CAST(q.queryid AS VARCHAR) = s.queryid LEFT JOIN t ON t.song_id = CAST(q.id AS VARCHAR)
+"""

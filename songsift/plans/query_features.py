@@ -14,6 +14,7 @@ reduced by map-side partial aggregation before every shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +27,15 @@ from songsift.schemas import METRICS
 from songsift.sources.days import scan_trailing_days
 
 
-def flatten_counters(logs: DataFrame, fill_zero: bool = True) -> DataFrame:
-    """``dt, id, q`` and the eight counters lifted out of ``anttypes``.
+def flatten_counters(logs: DataFrame, fill_zero: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """``dt, id, q``, the columns ``keep`` and the eight counters lifted out of ``anttypes``.
 
     With ``fill_zero`` a null counter becomes 0, so it counts in means.
     """
     def counter(m: str):
         c = F.col("anttypes")[m]
         return (F.coalesce(c, F.lit(0.0)) if fill_zero else c).alias(m)
-    return logs.select("dt", "id", "q", *[counter(m) for m in METRICS])
+    return logs.select("dt", "id", "q", *keep, *[counter(m) for m in METRICS])
 
 
 def window_logs(logs: DataFrame, end_date: str | _dt.date, days: int,

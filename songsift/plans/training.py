@@ -49,6 +49,30 @@ def samples_with_features(samples: DataFrame, clients: DataFrame, profiles: Data
     return out.select(*TRAINING_COLUMNS)
 
 
+def training_table_with_taste(samples: DataFrame, clients: DataFrame, profiles: DataFrame,
+                              query_features: DataFrame, user_taste: DataFrame,
+                              song_taste: DataFrame) -> DataFrame:
+    """The training table with the cosine between the user's taste and the query's top song.
+
+    ``user_taste`` (by ``uid``) and ``song_taste`` (by ``song_id``) hold directions
+    of length 1.  Repeated ones multiply rows; ``taste_match`` is null when either
+    is missing.  All joins on ``uid`` come first, so they share one shuffle.
+    """
+    keyed = samples.withColumn("_qid", query_id_from_text("queryid"))
+    queries = query_features.where(F.col("queryid").isNotNull()).select(
+        F.col("queryid").alias("_qid"), F.col("id").cast("string").alias("_song"), *METRICS)
+    out = attach_features(keyed, [
+        (clients, "uid", ["client"]),
+        (profiles, "uid", ["gender"]),
+        (user_taste.withColumnRenamed("direction", "_user"), "uid", ["_user"]),
+        (queries, "_qid", ["_song", *METRICS]),
+        (song_taste.select(F.col("song_id").alias("_song"), F.col("direction").alias("_tags")), "_song", ["_tags"]),
+    ])
+    cosine = F.aggregate(F.zip_with("_user", "_tags", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+    return out.select(*TRAINING_COLUMNS, F.when(
+        cosine.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine))).alias("taste_match"))
+
+
 def sample_user_cohort(sample_lines: DataFrame) -> DataFrame:
     """Distinct users (text before the first tab) of all sample lines."""
     return distinct_keys(sample_lines.select(first_field("value").alias("uid")), "uid")

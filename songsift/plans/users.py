@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from songsift.functions.clients import classify_client
 from songsift.functions.codes import normalize_code
-from songsift.functions.tags import valid_tag_list
+from songsift.functions.tags import tag_scores, tag_vector_columns, valid_tag_list
 from songsift.operators.features import densify_tags
 from songsift.schemas import TAG_VOCABULARY
 from songsift.sources.lines import ParsedLines, line_fields, scan_delimited
@@ -105,6 +105,23 @@ def tag_vectors(tag_lines: DataFrame, key: str = "uid",
     return ParsedLines(rows=densify_tags(parsed.rows, "list", vocabulary), rejects=parsed.rejects)
 
 
+def taste_directions(tag_lines: DataFrame, key: str) -> DataFrame:
+    """``key, direction``: the taste vector of each well-formed line scaled to length 1.
+
+    ``direction`` is null when no vocabulary tag scores.  The product of two
+    directions is their cosine.
+    """
+    parsed = tag_line_rows(tag_lines, key).rows.select(key, tag_scores("list", "double").alias("_tags"))
+    scores = parsed.select(key, F.array(*tag_vector_columns("_tags")).cast("array<double>").alias("_scores"))
+    # Dividing by the largest score first keeps squares of very large or small scores finite.
+    largest = scores.withColumn("_largest", F.array_max(F.transform("_scores", F.abs)))
+    scaled = largest.select(key, F.when(F.col("_largest") > 0, F.transform(
+        "_scores", lambda x: x / F.col("_largest"))).alias("_scores"))
+    length = F.sqrt(F.aggregate("_scores", F.lit(0.0), lambda total, x: total + x * x))
+    return scaled.withColumn("_length", length).select(
+        key, F.transform("_scores", lambda x: x / F.col("_length")).alias("direction"))
+
+
 def user_top_tags(tag_lines: DataFrame, n: int = 3,
                   vocabulary: tuple[str, ...] = TAG_VOCABULARY) -> DataFrame:
     """The ``n`` strongest tags (score above 0) of each well-formed user tag line,
