@@ -94,10 +94,17 @@ def start_artist_alias_upsert(stream: DataFrame, table: str, checkpoint: str,
     """Merge every micro-batch of the streamed feed into the table as its next version.
 
     The table may already hold artists.  A batch that is replayed after a stop is
-    merged once more, which changes nothing.
+    merged once more, which changes nothing.  Of the versions that this run writes,
+    the last two stay, so that a reader of the one before can finish.
     """
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_feed(batch.sparkSession, table, batch)
+        spark = batch.sparkSession
+        written.append(upsert_feed(spark, table, batch))
+        if len(written) > 2:
+            old = f"{table.rstrip('/')}/version={written.pop(0)}"
+            FileSystem(spark, old).delete_own(old)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return run_to_completion(writer, available_now)
 

@@ -7,8 +7,12 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from conftest import data_root
 from songsift.jobs import catalog, search_log, training, users
+from songsift.plans import training as plans
+from songsift.schemas import METRICS
 
 
 def plan_text(df) -> str:
@@ -78,3 +82,32 @@ def test_partitioned_log_prunes_day_folders(spark, scratch_dir):
     flat = search_log.query_action_features(spark, _root())
     parted = search_log.query_action_features(spark, root)
     assert flat.collect() == parted.collect()
+
+
+def test_hot_user_and_hot_query_are_split(spark, scratch_dir):
+    """Made-up samples: one user and one query hold most rows; all three joins split them."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    before = {k: spark.conf.get(k) for k in settings}
+    ids = spark.range(0, 60_000, 1, 16)
+    hot = F.col("id") % 5 < 4
+    samples = ids.select(F.when(hot, "hot").otherwise(F.col("id").cast("string")).alias("uid"),
+                         F.when(hot, "97").otherwise(F.col("id").cast("string")).alias("queryid"),
+                         F.sha2(F.col("id").cast("string"), 256).alias("label"))
+    users = ids.select(F.when(F.col("id") == 0, "hot").otherwise(F.col("id").cast("string")).alias("uid"),
+                       F.lit("x").alias("client"), F.lit("1").alias("gender"))
+    stored = os.path.join(scratch_dir, "features")
+    ids.select(F.col("id").cast("int").alias("queryid"), *[F.lit(1.0).alias(m) for m in METRICS]).write.parquet(stored)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        table = plans.samples_with_features(samples, users.select("uid", "client"), users.select("uid", "gender"),
+                                            spark.read.parquet(stored))
+        assert len(table.collect()) == 60_000
+        final = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final.count("SortMergeJoin(skew=true)") == 3
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

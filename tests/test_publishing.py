@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, rows_of
-from songsift.jobs import refresh, search_log, training
+from songsift.jobs import catalog, refresh, search_log, training
 from songsift.sources.sinks import publish, write_csv, write_json, write_parquet
+from songsift.sources.tables import scan_csv
 
 
 def _root():
@@ -180,3 +181,28 @@ def test_reports_from_clean_log_equal_raw(spark, scratch_dir):
     again = search_log.run_action_log_ingest(spark, _root(), out, days=["2024-03-01"])
     assert again.count() == 1
     assert spark.read.parquet(out).count() == search_log.action_log_ingest(spark, _root()).count()
+
+
+def test_json_and_cohort_writers_hold_their_jobs_rows(spark, scratch_dir):
+    root = _root()
+    for write, job, files in ((catalog.write_recent_albums, catalog.recent_albums, 1),
+                              (catalog.write_artist_aliases, catalog.artist_aliases, 1),
+                              (catalog.write_song_durations, catalog.song_durations, 32)):
+        out = os.path.join(scratch_dir, job.__name__)
+        write(spark, root, out)
+        expected = job(spark, root)
+        assert sorted(map(str, spark.read.schema(expected.schema).json(out).collect())) == sorted(map(str, expected.collect()))
+        assert len([f for f in os.listdir(out) if f.endswith(".json")]) <= files
+    for write, job in ((training.write_cohort_user_genders, training.cohort_user_genders),
+                       (training.write_cohort_user_tags, training.cohort_user_tags),
+                       (training.write_cohort_query_actions, training.cohort_query_actions)):
+        out = os.path.join(scratch_dir, job.__name__)
+        write(spark, root, out)
+        expected = job(spark, root)
+        back = scan_csv(spark, out).select([F.col(f"`{f.name}`").cast(f.dataType) for f in expected.schema])
+        assert sorted(map(str, back.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_malformed_line_run_counts_what_it_writes(spark, scratch_dir):
+    counts = training.run_malformed_line_report(spark, _root(), os.path.join(scratch_dir, "bad"))
+    assert sum(r[-1] for r in counts) == training.malformed_line_report(spark, _root()).count() > 0

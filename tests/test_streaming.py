@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from songsift.plans import catalog, log_reports, query_features
 from songsift.schemas import ACTION_LOG_SCHEMA, ARTIST_FEED_SCHEMA, METRICS
 from songsift.streaming import artists, ingest, search
+from songsift.streaming.batches import compact_batches
 from songsift.streaming.sources import action_log_stream, artist_feed_stream
 
 
@@ -107,6 +108,7 @@ def test_artist_upsert_stream_and_batches(spark, scratch_dir):
         spark.createDataFrame(_feed_rows(spec), ARTIST_FEED_SCHEMA).coalesce(1).write.parquet(
             os.path.join(src, name))
     artists.start_artist_alias_upsert(artist_feed_stream(spark, os.path.join(src, "*"), 1), table, ck)
+    assert sorted(f for f in os.listdir(table) if f.startswith("version=")) == ["version=1", "version=2"]
     got = {r.ID: r.Name for r in artists.alias_table(spark, table).collect()}
     whole = spark.createDataFrame(_feed_rows(first + second), ARTIST_FEED_SCHEMA)
     assert got == {r.ID: r.Name for r in catalog.current_artists(whole).collect()} == {2: "bb", 3: "c"}
@@ -170,3 +172,14 @@ def test_artist_stream_keeps_artists_of_a_filled_table(spark, scratch_dir):
     spark.createDataFrame(new.collect(), schema).write.parquet(os.path.join(src, "f1"))
     artists.start_artist_alias_upsert(artist_feed_stream(spark, os.path.join(src, "*"), 1), table, ck)
     assert sorted(r.ID for r in artists.alias_table(spark, table).collect()) == [1, 2]
+
+
+def test_ingest_goes_on_after_its_table_was_compacted(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, x) for x in ("src", "out", "ck"))
+    for name, spec in (("f1", SPEC_A), ("f2", SPEC_B[:2]), ("f3", SPEC_B[2:]), ("f4", SPEC_A)):
+        _deliver(spark, src, name, spec)
+        ingest.start_action_log_ingest(_stream(spark, src), out, ck)
+        compact_batches(spark, out, ("dt",))
+    want = log_reports.clean_action_log(spark.createDataFrame(_rows(SPEC_A + SPEC_B), ACTION_LOG_SCHEMA))
+    assert sorted(rows_of(ingest.clean_log(spark, out)), key=str) == sorted(rows_of(want), key=str)
+    assert len(os.listdir(os.path.join(out, "dt=2024-03-01"))) == 1
