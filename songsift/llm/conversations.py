@@ -36,11 +36,13 @@ def _passages(lines: Column) -> Column:
 def _threads(replies: DataFrame) -> DataFrame:
     """First message of each reply's thread and the number of replies up to it.
 
+    ``replies`` holds the nearest known message before each one in ``source``,
+    ``level`` replies back.
     Every round doubles the distance looked back, so a thread of n messages
     takes about log2(n) rounds.  Replies whose thread is found leave the rounds.
     """
     found = None
-    going = replies.select("conv", "turn", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth"),
+    going = replies.select("conv", "turn", F.col("source").alias("thread"), F.col("level").cast("long").alias("depth"),
                            F.lit(False).alias("ended")).checkpoint()
     while True:
         known = going if found is None else going.unionAll(found)
@@ -63,13 +65,16 @@ def link_quotes(messages: DataFrame, conv_col: str = "conv_id", turn_col: str =
     Lines that start with ``>`` are quoted, once for each mark.  A quoted passage
     belongs to the earliest message of the conversation that wrote it itself; case
     and white space don't matter.  A message replies to the latest earlier message
-    that it quotes at the first level.
+    that it quotes at the first level.  If none is known, because the answered
+    message is missing or has no text, it joins the thread of the latest earlier
+    message at its next quote level that has one.
 
     Returns one row per message, ordered by conversation, thread, depth and turn:
-    the conversation, turn and role, ``reply_to`` (a turn, or null), ``thread``
-    (the turn that its chain of replies starts from, its own if it replies to
-    nothing), ``depth`` (replies up to there), ``quotes`` (quoted passages), and
-    the text without quotes.  Null texts stay null.  Messages without a
+    the conversation, turn and role, ``reply_to`` (a turn, or null if it answers
+    nothing that is known), ``thread`` (the turn that its chain of replies starts
+    from, its own if it quotes no earlier message), ``depth`` (replies up to there,
+    missing ones included), ``quotes`` (quoted passages), and the text without
+    quotes.  Null texts stay null.  Messages without a
     conversation or turn reply to nothing.  Rows that share a conversation and
     turn count as one message when replies are looked up, and all stay.
     """
@@ -78,9 +83,12 @@ def link_quotes(messages: DataFrame, conv_col: str = "conv_id", turn_col: str =
                            F.col(role_col).alias("role"), _parsed_lines(F.col(text_col).cast("string")).alias("lines"))
     passages = rows.select("conv", "turn", F.explode(_passages(F.col("lines"))).alias("passage")).select("conv", "turn", "passage.*")
     written = passages.where("level = 0").groupBy("conv", "hash").agg(F.min("turn").alias("source"))
-    replies = (passages.where("level = 1").join(written, ["conv", "hash"]).where("source < turn")
-               .groupBy("conv", "turn").agg(F.max("source").alias("reply_to")).checkpoint())
-    placed = replies.join(_threads(replies), ["conv", "turn"])
+    nearest = F.min(F.struct("level", (-F.col("source")).alias("back")))
+    replies = (passages.where("level > 0").join(written, ["conv", "hash"]).where("source < turn")
+               .groupBy("conv", "turn").agg(nearest.alias("nearest"))
+               .select("conv", "turn", "nearest.level", (-F.col("nearest.back")).alias("source")).checkpoint())
+    placed = (replies.select("conv", "turn", F.when(F.col("level") == 1, F.col("source")).alias("reply_to"))
+              .join(_threads(replies), ["conv", "turn"]))
     own = F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == 0), lambda line: line["content"]), "\n")
     quoted = F.size(F.filter(_passages(F.col("lines")), lambda p: p["level"] > 0))
     return (rows.join(placed, ["conv", "turn"], "left")

@@ -81,3 +81,17 @@ def test_threads_of_any_length_are_followed_to_their_start(spark):
         chain + star + branches, "conv_id long, turn long, role string, text string")).collect()}
     assert got == ({(1, i): (0, i) for i in range(21)} | {(2, i): (0, min(i, 1)) for i in range(9)}
                    | {(3, i): (0, (i + 1).bit_length() - 1) for i in range(15)})
+
+
+def test_deeper_quotes_lead_past_missing_messages(spark):
+    # Made-up messages: turns 1 and 6 are missing, turn 3 has no text.
+    messages = [
+        (1, 0, "a", "Who has the key?"), (1, 2, "a", "> > Who has the key?\n> I do.\nBring it."), (1, 3, "b", None),
+        (1, 4, "a", "> > > > Who has the key?\n> > > I do.\n> > Bring it.\n> When?\nAt six."), (1, 5, "b", "> At six.\nFine."),
+        (1, 7, "c", "> > > Who has the key?\n> > Never seen.\n> Nor this.\nLost."), (1, 8, "c", "> > Written later.\n> Nor this.\nHm."),
+        (1, 9, "a", "Written later."), (2, 2, "a", "> > Who has the key?\n> I do.\nOther talk."),
+    ]
+    got = {(r.conv_id, r.turn): (r.reply_to, r.thread, r.depth) for r in link_quotes(
+        spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")).collect()}
+    assert got == {(1, 0): (None, 0, 0), (1, 2): (None, 0, 2), (1, 3): (None, 3, 0), (1, 4): (None, 0, 4), (1, 5): (4, 0, 5),
+                   (1, 7): (None, 0, 3), (1, 8): (None, 8, 0), (1, 9): (None, 9, 0), (2, 2): (None, 2, 0)}
