@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songsift.llm.contamination import benchmark_matches
-from songsift.llm.language import predict_language, train_context_trees
+from songsift.llm.language import predict_language, train_context_trees, with_letters
 from songsift.llm.mixing import mix_sources
 from songsift.llm.simhash import simhash_groups
 from songsift.llm.storage import stored
@@ -18,9 +18,14 @@ from songsift.llm.substring import remove_repeated_passages
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told because they hold no letter."""
-    predicted = predict_language(docs, train_context_trees(docs))
-    return predicted.where("lang_pred != 'und'").select(*docs.columns)
+    """Drop documents whose language can't be told because they hold no letter.
+
+    All others stay, also if no document names its language to learn from.
+    """
+    trees = train_context_trees(docs)
+    if not trees.languages:
+        return with_letters(docs)
+    return predict_language(docs, trees).where("score > 0").select(*docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

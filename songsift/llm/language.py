@@ -173,6 +173,15 @@ def predict_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text
         *[F.col("row")[c].alias(c) for c in keep], "lang_pred", "score", "bits_per_byte")
 
 
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text holds a letter of any script."""
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([has_letter(t) for t in texts(batch[text_col])], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out_from_training(docs: DataFrame) -> DataFrame:
     """Add ``held_out``: whether a document is kept from training to measure accuracy."""
     return docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
