@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, one_of_near_copies
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -16,3 +18,14 @@ def test_texts_with_letters_stay_without_known_languages(spark, scratch_dir, lan
     kept = known_language(spark, docs, scratch_dir)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 5]
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, scratch_dir):
+    """Rows without an id, repeated rows, and one id with two texts."""
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(f"w{rng.randrange(900)}" for _ in range(300)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (3, c.upper()), (None, c), (5, d), (5, e), (5, e)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], SCHEMA)
+    kept = one_of_near_copies(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, a), (0, b), (3, c.upper()), (5, d), (5, e)])
