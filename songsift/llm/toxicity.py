@@ -139,8 +139,8 @@ def score_toxicity(docs: DataFrame, model: CompressionDistance, text_col: str =
 
 def toxicity(spark, root: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
-    docs = (spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-            .withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0))
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").withColumn("held_out", held_out)
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic").where(~held_out)
     model = train_compression_distance(docs.where("NOT held_out"), labels)
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")

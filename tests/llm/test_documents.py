@@ -16,7 +16,7 @@ from songsift.llm.mixing import mix_sources
 from songsift.llm.quality import score_quality
 from songsift.llm.simhash import simhash_groups
 from songsift.llm.substring import remove_repeated_passages
-from songsift.llm.toxicity import score_toxicity, train_compression_distance
+from songsift.llm.toxicity import score_toxicity, toxicity, train_compression_distance
 
 SCHEMA = "doc_id long, text string, lang string, source string, fingerprint string, row string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,3 +151,19 @@ def test_toxicity_from_made_up_insults(spark):
     model = train_compression_distance(docs.where("doc_id < 700"), docs)
     right = [r.predicted == r.toxic for r in score_toxicity(docs.where("doc_id >= 700"), model).collect()]
     assert sum(right) / len(right) > 0.9
+
+
+def test_held_out_labels_play_no_part_in_training(spark, scratch_dir):
+    # Made-up insults; the further labels are all of held-out documents.
+    rng = random.Random(9)
+    words = [a + b for a in "ba ke li mo nu pra sto tri".split() for b in "den fal gor him jat".split()]
+    rows = [(i, " ".join(rng.choices(words, k=60) + ["grumpox", "snarvle"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    further = spark.range(1000, 101000).where("crc32(string(id)) % 5 = 0").select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    found = []
+    for name, labels in (("few", docs.select("doc_id", "toxic")), ("many", docs.select("doc_id", "toxic").union(further))):
+        docs.select("doc_id", "text").write.parquet(f"{scratch_dir}/{name}/documents.parquet")
+        labels.write.parquet(f"{scratch_dir}/{name}/labels.parquet")
+        found.append({r.doc_id: (r.score, r.predicted) for r in toxicity(spark, f"{scratch_dir}/{name}").collect()})
+    assert found[0] == found[1]
+    assert sum(found[0][i][1] == toxic for i, _, toxic in rows) > 540
