@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songsift.llm.words import BASE, BLOCK_BYTES, BYTE_VALUES, mixed, texts
+from songsift.llm.words import BASE, BYTE_VALUES, mixed, texts
 
 MOST_STARTS = 64  # strings per phrase, one bit each in an answer
-PACK_BYTES = 32 << 20
-SORTED_AT_ONCE = 1 << 18  # suffixes of the dictionary, about 100 bytes each
+PACK_BYTES = 8 << 20
+PIECE_BYTES = 1 << 18  # hashed at once; small enough for a processor's cache
+SORTED_AT_ONCE = 1 << 16  # suffixes of the dictionary, about 100 bytes each
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -55,19 +56,19 @@ class _RollingHash:
 
 
 def _slices(ends: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
-    """Parts of a pack of about a megabyte: several texts, or a piece of a long one that overlaps the next.
+    """Parts of a pack, each hashed at once: several texts, or a piece of a long one that overlaps the next.
 
     Long texts are cut at fixed distances from their own start, so that copies are cut alike.
     """
     first = begin = 0
     for end in ends.tolist():
-        if end - begin > BLOCK_BYTES:
+        if end - begin > PIECE_BYTES:
             if begin > first:
                 yield first, begin
-            for at in range(begin, end - window + 1, BLOCK_BYTES):
-                yield at, min(at + BLOCK_BYTES + window - 1, end)
+            for at in range(begin, end - window + 1, PIECE_BYTES):
+                yield at, min(at + PIECE_BYTES + window - 1, end)
             first = end + 1
-        elif end - first > BLOCK_BYTES:
+        elif end - first > PIECE_BYTES:
             yield first, begin
             first = begin
         begin = end + 1
@@ -87,26 +88,28 @@ class _Pack:
         ids = [NO_ID if i is None else i for i in table["id"].to_pylist()]
         ties = table["tie"].to_pylist()
         self.rows = sorted(range(len(given)), key=lambda i: (ids[i], ties[i], given[i] or b""))
-        self.texts = [given[i] or b"" for i in self.rows]
-        self.data = np.frombuffer(b"\0".join(self.texts), dtype=np.uint8)
-        sizes = np.fromiter(map(len, self.texts), dtype=np.int64, count=len(given))
+        self.joined = b"\0".join([given[i] or b"" for i in self.rows])
+        self.data = np.frombuffer(self.joined, dtype=np.uint8)
+        sizes = np.array([len(given[i] or b"") for i in self.rows], dtype=np.int64)
+        del given
         self.ends = np.cumsum(sizes + 1) - 1
         self.begins = self.ends - sizes
         self.ids = np.array([ids[i] for i in self.rows], dtype=np.int64)
         self.ties = np.array([ties[i] for i in self.rows], dtype=np.uint64) << np.uint64(32)
         self.window, self.trigger_size = window, trigger_size
         parts = [self._phrases(a, b) for a, b in _slices(self.ends, window) if b - a >= window]
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0, dtype=np.int64)] * 5
-        self.first, self.count, self.offset = columns[:3]
-        self.trigger, self.phrase = (c.astype(np.uint64) for c in columns[3:])
+        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [
+            np.empty(0, dtype=kind) for kind in (np.int64, np.uint8, np.uint8, np.uint64, np.uint64)]
+        del parts
+        self.first, self.count, self.offset, self.trigger, self.phrase = columns
         _, once = np.unique(self.phrase, return_index=True)
         self.new = np.zeros(len(self.phrase), dtype=bool)  # its first occurrence in this pack
         self.new[once] = True
 
     def _phrases(self, a: int, b: int) -> tuple[np.ndarray, ...]:
-        hashes = _RollingHash(self.data[a:b], 2 * BLOCK_BYTES)
+        hashes = _RollingHash(self.data[a:b], 2 * PIECE_BYTES)
         values = hashes.every(self.trigger_size)
-        low = np.uint64((2 * BLOCK_BYTES) - 1)
+        low = np.uint64((2 * PIECE_BYTES) - 1)
         values = (values & ~low) | np.arange(len(values), dtype=np.uint64)
         width, done = self.window - self.trigger_size + 1, 1
         while done < width:
@@ -123,7 +126,7 @@ class _Pack:
         last = first + count - 1 + self.window
         inside = last <= self.ends[np.searchsorted(self.ends, first + a)] - a
         first, count, last, trigger = first[inside], count[inside], last[inside], trigger[first[inside]]
-        return (first + a, count, trigger - first, hashes.runs(trigger, trigger + self.trigger_size), hashes.runs(first, last))
+        return (first + a, count.astype(np.uint8), (trigger - first).astype(np.uint8), hashes.runs(trigger, trigger + self.trigger_size), hashes.runs(first, last))
 
     def order_keys(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Id, and tie and start in one number, by which occurrences are compared."""
@@ -196,9 +199,8 @@ def _ranks(rows: np.ndarray) -> np.ndarray:
 
 
 def _padded(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
-    column = np.arange(width)
-    found = data[np.minimum(starts[:, None] + column, len(data) - 1)]
-    found[column >= sizes[:, None]] = 0
+    found = np.lib.stride_tricks.sliding_window_view(data, width)[starts]
+    found[np.arange(width) >= sizes[:, None]] = 0
     return found
 
 
@@ -208,6 +210,7 @@ def repeated_strings(data: np.ndarray, begins: np.ndarray, count: np.ndarray, of
 
     The suffixes of the dictionary are sorted first, then the parse after them.  Both orders together are that of
     the corpus: strings are equal if their dictionary suffixes are and what follows agrees up to ``window`` bytes.
+    ``data`` must go on for another ``window + 8`` bytes after the last phrase.
     """
     rest = -(-(window - trigger_size) // 8) * 8 or 8
     whole = -(-window // 8) * 8
@@ -268,7 +271,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
     character), followed by ``n_bytes``, ``n_removed`` and ``n_spans``, the number of removed runs.  Null texts stay null
     with 0 bytes.  Columns of ``docs`` named like the new ones are replaced.
 
-    Texts are dealt once to packs of about 32 MB.  A pack asks about each different phrase once, so a passage that many
+    Texts are dealt once to packs of about 8 MB.  A pack asks about each different phrase once, so a passage that many
     documents share costs one hash per pack.
     """
     if window < 8:
@@ -302,13 +305,13 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
         spelled = [pack.data[a:b].tobytes() for a, b in zip(first.tolist(), (first + count - 1 + window).tolist())]
         return _lists(_pack_of(table), pack.trigger[chosen], packs,
                       {"trigger": pack.trigger[chosen], "phrase": pack.phrase[chosen], "id": id_, "at": at,
-                       "count": count.astype(np.uint8), "offset": pack.offset[chosen].astype(np.uint8), "bytes": spelled})
+                       "count": count, "offset": pack.offset[chosen], "bytes": spelled})
 
     def order_corpus(table: pa.Table) -> pa.Table:
         table = table.sort_by("pack")
         row, trigger, phrase, id_, at, count, offset = _joined(
             table, trigger=np.uint64, phrase=np.uint64, id=np.int64, at=np.uint64, count=np.uint8, offset=np.uint8)
-        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), dtype=np.uint8)
+        data = np.frombuffer(b"".join([*table["bytes"].to_pylist(), bytes(window + 8)]), dtype=np.uint8)
         count, offset = count.astype(np.int64), offset.astype(np.int64)
         sizes = count - 1 + window
         begins = np.cumsum(sizes) - sizes
@@ -339,14 +342,14 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
         starts, ends = starts[order], np.maximum.accumulate(ends[order])
         new = np.append(True, starts[1:] > ends[:-1])[:len(starts)]
         starts, ends = starts[new], ends[np.append(new[1:], True)[:len(ends)]]
-        kept, text_of = list(pack.texts), np.searchsorted(pack.ends, starts)
-        spans = np.bincount(text_of, minlength=len(kept))
-        removed = np.bincount(text_of, ends - starts, minlength=len(kept)).astype(np.int64)
+        text_of = np.searchsorted(pack.ends, starts)
+        spans = np.bincount(text_of, minlength=len(pack.rows))
+        removed = np.bincount(text_of, ends - starts, minlength=len(pack.rows)).astype(np.int64)
         last = np.cumsum(spans)
-        for i in np.flatnonzero(spans).tolist():
-            part = slice(last[i] - spans[i], last[i])
-            gone = zip(np.append(0, ends[part] - pack.begins[i]).tolist(), np.append(starts[part] - pack.begins[i], len(kept[i])).tolist())
-            kept[i] = b"".join([kept[i][a:b] for a, b in gone])
+        kept = []
+        for begin, end, a, b in zip(pack.begins.tolist(), pack.ends.tolist(), (last - spans).tolist(), last.tolist()):
+            edges = zip([begin, *ends[a:b].tolist()], [*starts[a:b].tolist(), end])
+            kept.append(b"".join([pack.joined[i:j] for i, j in edges]))
         rows = table.take(pa.array(pack.rows, pa.int64()))
         missing = rows["text"].is_null().to_pylist()
         return pa.table({"others": rows["others"], "text": pa.array([None if m else k for m, k in zip(missing, kept)], pa.binary()),

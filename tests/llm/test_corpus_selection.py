@@ -149,11 +149,11 @@ def test_earlier_strings_go(docs, window):
 
 
 def test_earlier_strings_across_pieces_of_long_texts(spark):
-    """Texts longer than a block, so that copies are compared across its edges."""
+    """Texts longer than a piece, so that copies are compared across its edges."""
     rng = random.Random(6)
-    block = suffixes.BLOCK_BYTES
-    long = "".join(rng.choices("abcdefgh", k=2 * block + 5000))
-    rows = [(1, long), (2, "x" + long[block - 300:block + 300] + "y"), (3, long), (4, "y" * 70 + long[2 * block - 50:])]
+    piece = suffixes.PIECE_BYTES
+    long = "".join(rng.choices("abcdefgh", k=2 * piece + 5000))
+    rows = [(1, long), (2, "x" + long[piece - 300:piece + 300] + "y"), (3, long), (4, "y" * 70 + long[2 * piece - 50:])]
     got = {r.doc_id: (r.n_removed, r.n_spans, r.kept) for r in remove_earlier_strings(
         spark.createDataFrame(rows, "doc_id long, text string")).selectExpr("*", "string(text) AS kept").collect()}
     assert got == {1: (0, 0, long), 2: (600, 1, "xy"), 3: (len(long), 1, ""), 4: (5050, 1, "y" * 70)}
