@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songsift.jobs.sqltext import duckdb_query_id, quoted_metrics
-from songsift.plans import log_reports, query_features
+from songsift.plans import demand, log_reports, query_features
 from songsift.schemas import METRICS
 from songsift.sources import days as day_scan
 from songsift.sources.sinks import FileSystem, is_complete, publish, write_parquet, write_sorted_csv
@@ -87,6 +87,13 @@ def daily_query_volume(spark: SparkSession, root: str) -> DataFrame:
     return log_reports.daily_query_volume(read_action_log(spark, root))
 
 
+def query_demand_shifts(spark: SparkSession, root: str, penalty: float = 3.0) -> DataFrame:
+    """Days on which the daily volume of a query moved to a new level."""
+    logs = read_action_log(spark, root)
+    first, last = logs.agg(F.min("dt"), F.max("dt")).first()
+    return demand.demand_shifts(log_reports.daily_query_volume(logs), first or _dt.date(1970, 1, 1), last or _dt.date(1970, 1, 1), penalty)
+
+
 def daily_query_volume_from_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Daily query volume from the clean log written by :func:`run_action_log_ingest`."""
     return log_reports.daily_query_volume_from_clean(spark.read.parquet(clean_path))

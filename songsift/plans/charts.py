@@ -49,17 +49,20 @@ def artist_alias_history(feed: DataFrame) -> DataFrame:
             .select("ID", "state.Name", "state.AliasKeyword", F.col("ts").alias("valid_from"), "valid_to"))
 
 
+def searched_texts(logs: DataFrame) -> DataFrame:
+    """How many log records hold each text; case and extra blanks don't matter, and repeated deliveries count once."""
+    text = F.trim(F.regexp_replace(F.lower("q"), " +", " "))
+    return (logs.where(F.col("q").isNotNull()).distinct().groupBy(text.alias("text")).agg(F.count("*").alias("rows"))
+            .where("text != ''"))
+
+
 def query_completions(logs: DataFrame, typed: int = 10, k: int = 10) -> DataFrame:
     """The ``k`` most searched texts for each beginning of up to ``typed`` characters.
 
-    Case and extra blanks don't matter, and repeated deliveries count once.  The
-    rank limit is applied in every task before the shuffle, so short beginnings,
+    The rank limit is applied in every task before the shuffle, so short beginnings,
     which most texts share, stay small.
     """
-    text = F.trim(F.regexp_replace(F.lower("q"), " +", " "))
-    texts = (logs.where(F.col("q").isNotNull()).distinct().groupBy(text.alias("text")).agg(F.count("*").alias("rows"))
-             .where("text != ''"))
-    begun = texts.select(F.explode(F.transform(
+    begun = searched_texts(logs).select(F.explode(F.transform(
         F.sequence(F.lit(1), F.least(F.char_length("text"), F.lit(typed))),
         lambda n: F.substring("text", F.lit(1), n))).alias("prefix"), "text", "rows")
     rank = F.row_number().over(Window.partitionBy("prefix").orderBy(F.desc("rows"), "text"))

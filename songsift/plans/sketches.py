@@ -3,12 +3,16 @@
 * distinct counts use HyperLogLog sketches, which start small and grow with the
   number of distinct values,
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``),
+* summaries that are stored and combined later are theta sketches, which also
+  support differences,
 * heavy hitters use a frequent-items sketch (``approx_top_k``) with a fixed
   number of counters.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +56,35 @@ def approx_heavy_queries(logs: DataFrame, min_share: float = 0.001, max_error_sh
     top = keyed.agg(F.expr(f"approx_top_k(queryid, {most}, {counters})").alias("top"), F.count("*").alias("rows"))
     return top.select("rows", F.inline("top").alias("queryid", "est_rows")).where(
         F.col("est_rows") >= F.lit(min_share - max_error_share) * F.col("rows")).select("queryid", "est_rows")
+
+
+def daily_query_summaries(logs: DataFrame, log_entries: int = 14) -> DataFrame:
+    """One sketch of bounded size per log day, from which the distinct query ids of any set of days follow."""
+    texts = logs.where(F.col("q").isNotNull()).select("dt", "q").distinct()
+    return texts.groupBy("dt").agg(F.theta_sketch_agg(query_id("q"), log_entries).alias("queries"))
+
+
+def new_and_returning_queries(summaries: DataFrame, ranges: list[tuple[_dt.date, _dt.date]] | None = None,
+                              log_entries: int = 14) -> DataFrame:
+    """Approximate distinct queries of each day range, and how many of them no earlier day holds.
+
+    ``summaries`` holds one row per day from :func:`daily_query_summaries`; the log itself isn't read.
+    Without ``ranges`` there is one per week from Monday to Sunday with a summary.  Ranges may overlap.  The
+    standard error is about 1 / sqrt(2 ** log_entries) of all queries up to the end of a range.
+    """
+    if ranges is None:
+        weeks = summaries.select(F.trunc("dt", "week")).distinct().collect()
+        ranges = [(monday, monday + _dt.timedelta(days=6)) for (monday,) in weeks]
+    if not ranges:
+        return summaries.sparkSession.createDataFrame(
+            [], "first_day date, last_day date, queries long, new_queries long, returning_queries long")
+    asked = F.array(*[F.struct(F.lit(a).alias("first_day"), F.lit(b).alias("last_day")) for a, b in dict.fromkeys(ranges)])
+    reached = summaries.withColumn("range", F.explode(F.filter(asked, lambda r: r["last_day"] >= F.col("dt"))))
+    inside = F.col("dt") >= F.col("range.first_day")
+    merged = reached.groupBy("range").agg(
+        F.theta_union_agg(F.when(inside, F.col("queries")), log_entries).alias("within"),
+        F.theta_union_agg(F.when(~inside, F.col("queries")), log_entries).alias("before"))
+    counted = merged.select("range.*", F.theta_sketch_estimate("within").alias("queries"),
+                            F.theta_sketch_estimate(F.theta_difference("within", "before")).alias("new_queries"))
+    new = F.least("new_queries", "queries")
+    return counted.select("first_day", "last_day", "queries", new.alias("new_queries"), (F.col("queries") - new).alias("returning_queries"))
