@@ -7,9 +7,9 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck
-from songsift.jobs import catalog, corrections, search_log, training, users
+from songsift.jobs import catalog, corrections, model_tables, search_log, training, users
 
-MODULES = (search_log, training, users, catalog, corrections)
+MODULES = (search_log, training, users, catalog, corrections, model_tables)
 PAIRS = list(
     (mod, name[: -len("_SQL")].lower())
     for mod in MODULES for name in dir(mod)
