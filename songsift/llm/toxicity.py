@@ -2,8 +2,9 @@
 
 Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
 Both hold the words common to the language of the corpus; the toxic one also
-holds what is characteristic of toxic documents.  A window of text that becomes
-shorter with the toxic dictionary shares strings with toxic text.
+holds what toxic documents say clearly more often than others.  A window of text that becomes
+shorter with the toxic dictionary shares strings with toxic text.  A document counts
+by its strongest stretch of windows, so a toxic passage isn't lost in a long clean text.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songsift.llm.logistic import fit_logistic, sigmoid
@@ -27,8 +28,8 @@ PARAMETERS = dict(window_log=17, hash_log=15, chain_log=15, search_log=3, min_ma
 class CompressionDistance:
     """The two dictionaries and the calibration of their difference."""
 
-    def __init__(self, ordinary: bytes, toxic: bytes, window: int):
-        self.ordinary, self.toxic, self.window = ordinary, toxic, window
+    def __init__(self, ordinary: bytes, toxic: bytes, window: int, stretch: int = 16):
+        self.ordinary, self.toxic, self.window, self.stretch = ordinary, toxic, window, stretch
         self.threshold, self.slope = np.inf, 1.0
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -41,20 +42,27 @@ class CompressionDistance:
         return made
 
     def saving(self, text: bytes | None, compressors: list[zstandard.ZstdCompressor]) -> float:
-        """Square root of the bytes that a window saves on average with the toxic dictionary."""
+        """Square root of the bytes that a window saves with the toxic dictionary, on average over the strongest stretch."""
         words = (text or b"").lower().split()
         ordinary, toxic = (c.compress for c in compressors)
         windows = [b" ".join(words[i:i + self.window]) for i in range(0, len(words), self.window)]
-        saved = sum(max(0, len(ordinary(w)) - len(toxic(w))) for w in windows)
-        return math.sqrt(saved / max(1, len(windows)))
+        total = np.cumsum([0] + [max(0, len(ordinary(w)) - len(toxic(w))) for w in windows])
+        size = min(self.stretch, len(windows))
+        return math.sqrt((total[size:] - total[:len(total) - size]).max() / max(1, size))
 
     def calibrate(self, savings: np.ndarray, toxic: np.ndarray) -> None:
-        """Set the threshold with the best F1 score, and how fast the score rises around it."""
+        """Set the threshold with the best F1 score, and how fast the score rises around it.
+
+        Texts that save nothing are never toxic; if no text saves anything, none is.
+        """
         order = np.argsort(-savings, kind="stable")
         found = np.cumsum(toxic[order])
         f1 = 2 * found / (np.arange(1, len(order) + 1) + toxic.sum())
         f1[:-1][savings[order][:-1] == savings[order][1:]] = 0
+        f1[savings[order] <= 0] = 0
         best = int(np.argmax(f1))
+        if not f1[best]:
+            return
         below = savings[order][best + 1] if best + 1 < len(order) else 0.0
         self.threshold = (savings[order][best] + below) / 2
         self.slope = max(1.0, fit_logistic(savings[:, None], toxic)[0])
@@ -81,7 +89,7 @@ def _measured(docs: DataFrame, model: CompressionDistance, text_col: str, keep:
 def train_compression_distance(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic",
                                key_col: str = "doc_id",
                                documents_per_class: int = 4000, toxic_words: int = 200, ordinary_words: int = 6000,
-                               least_documents: int = 5, least_share: float = 0.01,
+                               least_evidence: float = 13.0, few_words: int = 10, least_share: float = 0.01,
                                least_ratio: float = 10.0, window: int = 16) -> CompressionDistance:
     """Train dictionaries and calibration on about ``documents_per_class`` random documents of each label, copies counting once.
 
@@ -90,9 +98,10 @@ def train_compression_distance(docs: DataFrame, labels: DataFrame, text_col: str
 
     Two thirds of the sample give the dictionaries, the rest the calibration, so
     that it sees savings on text the dictionaries were not made from.  A word is
-    characteristic of toxic text if it occurs in ``least_documents`` and in
-    ``least_share`` of the toxic documents, and in a share of them that is
-    ``least_ratio`` times as large as its share of the others.
+    characteristic of toxic text if it occurs in two toxic documents and in
+    ``least_share`` of them, if that share is ``least_ratio`` times as large as among the others, and if the
+    log-likelihood ratio of the two shares reaches ``least_evidence``, which chance gives to one word in 3,000.  If no
+    word does, as with very few labels, the ``few_words`` strongest ones are taken.
     Rows without a text or label are left out; without both labels every text
     scores 0.
     """
@@ -104,18 +113,26 @@ def train_compression_distance(docs: DataFrame, labels: DataFrame, text_col: str
     keys = stored(rows.where(F.pmod(F.xxhash64(key_col, F.lit("toxicity")), F.lit(1 << 30)) < share * (1 << 30)),
                   "toxicity-sample")
     chosen = stored(docs.where(F.col(text_col).isNotNull()).select(key_col, text_col).join(keys, key_col)
-                    .dropDuplicates([text_col]), "toxicity-texts")
-    for_words = F.pmod(F.xxhash64(key_col, F.lit("dictionary")), F.lit(3)) > 0
+                    .dropDuplicates([text_col])
+                    .withColumn("_turn", F.row_number().over(Window.partitionBy(label_col).orderBy(F.xxhash64(text_col), text_col))),
+                    "toxicity-texts")
+    for_words = F.col("_turn") % 3 > 0
     lowered = F.translate(text_col, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     words = (chosen.where(for_words)
              .select(label_col, F.explode(F.array_distinct(F.split(lowered, r"[\x20\x09-\x0D]+"))).alias("word"))
              .where("word != ''").groupBy("word")
              .agg(F.sum(F.col(label_col)).alias("toxic"), F.sum(1 - F.col(label_col)).alias("ordinary")))
     in_class = {k: min(n, documents_per_class) * 2 / 3 + 1 for k, n in sizes.items()}
+    expected = in_class[1] / (in_class[0] + in_class[1])
+    seen_in = F.col("toxic") + F.col("ordinary")
+    part = lambda n, share: F.when(n > 0, n * F.log(n / (seen_in * share))).otherwise(0.0)
+    evidence = 2 * (part(F.col("toxic"), expected) + part(F.col("ordinary"), 1 - expected))
     ratio = ((F.col("toxic") + 0.5) / in_class[1]) / ((F.col("ordinary") + 0.5) / in_class[0])
-    characteristic = (words.where((F.col("toxic") >= max(least_documents, least_share * in_class[1])) & (ratio > least_ratio))
-                      .orderBy(F.desc("toxic"), "word").limit(toxic_words).collect())
-    common = (words.where((F.col("ordinary") >= least_documents) & (ratio < 2))
+    strongest = (words.where((F.col("toxic") >= max(2, least_share * in_class[1])) & (ratio > least_ratio))
+                 .withColumn("evidence", evidence).orderBy(F.desc("evidence"), "word").limit(toxic_words).collect())
+    clear = sum(r["evidence"] >= least_evidence for r in strongest)
+    characteristic = sorted(strongest[:clear or few_words], key=lambda r: (-r["toxic"], r["word"]))
+    common = (words.where((F.col("ordinary") > 2) & (ratio < 2))
               .orderBy(F.desc("ordinary"), "word").limit(ordinary_words).collect())
     joined = lambda found: b"".join(r["word"].encode() + b" " for r in reversed(found))
     model = CompressionDistance(joined(common), joined(characteristic), window)

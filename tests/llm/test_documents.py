@@ -167,3 +167,20 @@ def test_held_out_labels_play_no_part_in_training(spark, scratch_dir):
         found.append({r.doc_id: (r.score, r.predicted) for r in toxicity(spark, f"{scratch_dir}/{name}").collect()})
     assert found[0] == found[1]
     assert sum(found[0][i][1] == toxic for i, _, toxic in rows) > 540
+
+
+def test_toxicity_from_ten_labels_and_in_long_texts(spark):
+    # Made-up insults; ten toxic documents to learn from, then one toxic passage inside long clean texts.
+    rng = random.Random(11)
+    words = [a + b + c for a in "ba ke li mo nu pra sto tri".split() for b in "den fal gor him jat".split() for c in "a e i o u".split()]
+    bad = ["grumpox", "snarvle", "blightwit"]
+    say = lambda n, toxic=False: " ".join(rng.choice(bad) if toxic and i % 12 == 5 else rng.choice(words) for i in range(n))
+    rows = [(i, say(120, i < 10), int(i < 10)) for i in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_compression_distance(docs, docs)
+    test = [(i, say(120, i < 20), int(i < 20)) for i in range(60)]
+    test += [(100 + i, " ".join([say(4000), say(300, i < 5), say(4000)]), int(i < 5)) for i in range(10)]
+    found = score_toxicity(spark.createDataFrame(test, docs.schema), model).collect()
+    assert sum(r.predicted == r.toxic for r in found) >= 66
+    assert all(r.predicted == r.toxic for r in found if r.doc_id >= 100)
+    assert score_toxicity(docs.where("false"), model).count() == 0
