@@ -51,7 +51,7 @@ class ItemIndex:
     """Bucket keys of benchmark items under all repetitions, and the word runs that place windows."""
 
     def __init__(self, items: list[tuple[int, bytes]], similarity: float, repetitions: int, places: int, least_words: int):
-        self.repetitions, self.places = repetitions, places
+        self.least_repetitions, self.places = repetitions, places
         words = [(i, _words(t)) for i, t in items]
         self.items = [(i, w) for i, w in words if len(w) >= max(1, least_words)]
         self.edits = [int((1 - similarity) * len(w) + 1e-9) for _, w in self.items]
@@ -77,18 +77,23 @@ class ItemIndex:
                 for key in set(keys.tolist()):
                     self.buckets.setdefault(key, []).append(k)
 
+    def repetitions(self, n: int) -> int:
+        """How often items of ``n`` words are embedded: walks over long ones part more often, so more are needed."""
+        return math.ceil(self.least_repetitions * max(1.0, n / 60) ** 0.75)
+
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """One bucket key per window and repetition, for windows of equal length."""
         count, n = windows.shape
+        repetitions = self.repetitions(n)
         padded = np.column_stack([windows, np.zeros(count, dtype=np.uint64)])
-        rng = np.random.default_rng([self.repetitions, n])
-        places = np.argsort(rng.random((self.repetitions, 2 * n)), axis=1)[:, :self.places]
-        sampled = np.zeros((2 * n, self.repetitions), dtype=bool)
-        sampled[places.T, np.arange(self.repetitions)] = True
-        steps = rng.integers(0, 1 << 63, (2 * n, self.repetitions), dtype=np.uint64)
+        rng = np.random.default_rng([repetitions, n])
+        places = np.argsort(rng.random((repetitions, 2 * n)), axis=1)[:, :self.places]
+        sampled = np.zeros((2 * n, repetitions), dtype=bool)
+        sampled[places.T, np.arange(repetitions)] = True
+        steps = rng.integers(0, 1 << 63, (2 * n, repetitions), dtype=np.uint64)
         row = np.arange(count)[:, None]
-        at = np.zeros((count, self.repetitions), dtype=np.int64)
-        keys = np.broadcast_to(np.arange(self.repetitions, dtype=np.uint64) * np.uint64(1 << 32) + np.uint64(n), at.shape).copy()
+        at = np.zeros((count, repetitions), dtype=np.int64)
+        keys = np.broadcast_to(np.arange(repetitions, dtype=np.uint64) * np.uint64(1 << 32) + np.uint64(n), at.shape).copy()
         for j in range(int(places.max()) + 1):
             word = padded[row, at]
             here = sampled[j]
@@ -145,13 +150,15 @@ class ItemIndex:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", similarity: float = 0.8,
-                      repetitions: int = 24, places: int = 2, least_words: int = 5,
+                      repetitions: int = 24, places: int = 2, least_words: int = 1,
                       block_bytes: int = 32 << 20) -> DataFrame:
     """Find benchmark items in documents, up to ``1 - similarity`` word edits per item word.
 
     Returns one row per document and item found: both ids, ``edits``,
     ``similarity`` and the span ``start_word`` to ``end_word`` (exclusive) of the
-    nearest place.  Case (A-Z) and white space don't matter.  Null and empty texts
+    nearest place.  Case (A-Z) and white space don't matter.  Items of up to four words are
+    found as they stand, longer ones with edits.  ``repetitions`` holds for items of up to 60 words
+    and is raised for longer ones.  Null and empty texts
     match nothing, nor do items of fewer than ``least_words`` words.  Repeated rows
     are searched each; of equal items each is reported.
 

@@ -40,7 +40,7 @@ def _linked_rows(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     part = block["part"].to_numpy()
     vectors = np.stack(block["vector"].to_numpy())
     signatures = np.stack(block["signatures"].to_numpy())
-    table, halves = int(block["table"].iloc[0]), len(set(part.tolist())) > 1
+    table, halves = int(block["table"].iloc[0]), block["low"].iloc[0] != block["high"].iloc[0]
     near = np.zeros((len(ids), len(ids)), dtype=bool)
     links = np.zeros(len(ids), dtype=np.int64)
     for at in range(0, len(ids), 512):

@@ -156,10 +156,10 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     return stored(linked.mapInArrow(write, INDEX), "warc-index")
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, task_bytes: int = 8 << 20) -> DataFrame:
     """The records that ``index`` names, read frame by frame from the archives in ``folder``.
 
-    Responses come with their payload, which is checked against its digest.
+    Each task reads about ``task_bytes`` of records, however small their index is.  Responses come with their payload, which is checked against its digest.
     """
     def read(batches):
         files, root = _file_system(folder)
@@ -180,7 +180,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*records) if records else [[]] * 6, kinds)],
                                              [f.split()[0] for f in RECORDS.split(", ")])
 
-    return (index.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "offset")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.repartition(-(-size // task_bytes) or 1, "archive", "frame").sortWithinPartitions("archive", "frame", "offset")
             .mapInArrow(read, RECORDS))
 
 

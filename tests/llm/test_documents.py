@@ -184,3 +184,34 @@ def test_toxicity_from_ten_labels_and_in_long_texts(spark):
     assert sum(r.predicted == r.toxic for r in found) >= 66
     assert all(r.predicted == r.toxic for r in found if r.doc_id >= 100)
     assert score_toxicity(docs.where("false"), model).count() == 0
+
+
+def test_very_high_repetition_rates(spark):
+    """One short source repeated a hundred thousand times, and documents without an id, which draw for themselves."""
+    docs = spark.createDataFrame([(1, "a", "small", "x")] + [(None, f"{i:05d}" * 400, "large", "x") for i in range(100)],
+                                 "doc_id long, text string, source string, name string")
+    sizes = {(r.doc_id, r.text[:5]): r["count"] for r in mix_sources(docs).groupBy("doc_id", "text").count().collect()}
+    assert abs(sizes[1, "a"] - 100_000) < 5 * 100_000 ** 0.5
+    assert 10 < len(sizes) - 1 < 70  # a mean of 0.5 leaves out 61 of 100
+
+
+def test_benchmark_recall_by_length(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    items, texts = [], []
+    for size, count in ((3, 5), (60, 20), (250, 12), (1000, 5)):
+        for _ in range(count):
+            item = rng.choices(words, k=size)
+            edited = list(item)
+            for at in rng.sample(range(size), int(size * 0.19)):
+                edited[at] = rng.choice([rng.choice(words), f"{rng.choice(words)} {edited[at]}", ""])
+            items.append((len(items), " ".join(item)))
+            texts.append((len(texts), " ".join(rng.choices(words, k=30) + [w for w in edited if w] + rng.choices(words, k=30))))
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(
+        spark.createDataFrame(texts, "doc_id long, text string").repartition(8),
+        spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for first, count in ((0, 5), (5, 20), (25, 12), (37, 5)):
+        assert sum((i, i) in found for i in range(first, first + count)) >= 0.9 * count
+    assert all(a == b for a, b in found)
+    assert benchmark_matches(spark.createDataFrame([], "doc_id long, text string"),
+                             spark.createDataFrame([], "item_id long, text string")).count() == 0

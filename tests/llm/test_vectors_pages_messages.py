@@ -95,3 +95,13 @@ def test_deeper_quotes_lead_past_missing_messages(spark):
         spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")).collect()}
     assert got == {(1, 0): (None, 0, 0), (1, 2): (None, 0, 2), (1, 3): (None, 3, 0), (1, 4): (None, 0, 4), (1, 5): (4, 0, 5),
                    (1, 7): (None, 0, 3), (1, 8): (None, 8, 0), (1, 9): (None, 9, 0), (2, 2): (None, 2, 0)}
+
+
+def test_buckets_of_any_size_give_the_same_links(spark):
+    rng = np.random.default_rng(3)
+    centre = rng.normal(size=(3, 8))
+    rows = [(i, "a", (centre[i % 3] + rng.normal(size=8) * 0.02).tolist()) for i in range(27)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>")
+    for bucket in (1, 2, 2048):
+        got = sorted(map(tuple, cosine_groups(vectors, bucket=bucket).collect()))
+        assert got == [(i, 8, i % 3, i < 3) for i in range(27)]
