@@ -17,6 +17,16 @@ from songsift.llm.storage import stored
 from songsift.llm.substring import remove_repeated_passages
 
 
+def _apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns an operator needs, and all others under names that can't clash with those it adds."""
+    return docs.select(*used, *[F.col(c).alias(f"_kept_{i}") for i, c in enumerate(docs.columns) if c not in used])
+
+
+def _whole(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, with their names and in their order."""
+    return rows.select(*[F.col(c if c in used else f"_kept_{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told because they hold no letter.
 
@@ -25,7 +35,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     trees = train_context_trees(docs)
     if not trees.languages:
         return with_letters(docs)
-    return predict_language(docs, trees).where("score > 0").select(*docs.columns)
+    return _whole(predict_language(_apart(docs, "text"), trees).where("score > 0"), docs, "text")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,21 +54,29 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 35 words that occur more than once."""
-    cut = remove_repeated_passages(docs)
-    return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-                          ).select(*docs.columns)
+    used = ("doc_id", "text", "n_chars")
+    cut = remove_repeated_passages(_apart(docs, *used))
+    size = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")
+    return _whole(cut.withColumn("n_chars", size), docs, *used)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that contain an item of the benchmark, edits included."""
-    found = stored(benchmark_matches(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct(),
-                   "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that contain an item of the benchmark of five words or more, edits included.
+
+    Shorter items are everyday phrases that clean documents hold too.  Documents are told apart by
+    their text, so missing and repeated ids don't matter.
+    """
+    text = F.xxhash64("text")
+    found = benchmark_matches(docs.select(text.alias("found"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"),
+                              "found", least_words=5)
+    contaminated = stored(found.select("found").distinct(), "contaminated")
+    return _whole(_apart(docs, "text").join(contaminated, text == F.col("found"), "left_anti"), docs, "text")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents so that all sources have equal shares of the text, in random order."""
-    return mix_sources(docs)
+    used = ("doc_id", "text", "source")
+    return _whole(mix_sources(_apart(docs, *used)), docs, *used)
 
 
 STAGES = [
