@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from songsift.jobs import catalog
 from songsift.jobs.sqltext import duckdb_query_id
 from songsift.plans import artist_names, baskets, charts, spelling
+from songsift.session import scratch_path
+from songsift.sources.sinks import write_parquet
 from songsift.sources.tables import read_action_log, read_artist_feed, read_table
 
 
@@ -27,8 +29,13 @@ def query_completions(spark: SparkSession, root: str, typed: int = 10, k: int =
 
 
 def query_spelling_corrections(spark: SparkSession, root: str, factor: float = 2) -> DataFrame:
-    """The more common text that was probably meant by a text that looks misspelt."""
-    return spelling.spelling_corrections(charts.searched_texts(read_action_log(spark, root)), factor)
+    """The more common text that was probably meant by a text that looks misspelt.
+
+    The different texts are written once below the shared checkpoint folder, as the search reads them several times.
+    """
+    path = scratch_path(spark, "searched-texts")
+    write_parquet(charts.searched_texts(read_action_log(spark, root)), path)
+    return spelling.spelling_corrections(spark.read.parquet(path), factor)
 
 
 def songs_chosen_together(spark: SparkSession, root: str, one_in: int = 500) -> DataFrame:

@@ -7,6 +7,7 @@ instead: two edits leave at least two pieces as they were, at most two character
 
 from __future__ import annotations
 
+import json
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -35,29 +36,32 @@ def deletion_keys(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), one, F.when(size > 1, two).otherwise(F.array())))
 
 
-def _piece_key(text: Column, size: Column, pieces: tuple[int, int], shifts: tuple[int, int]) -> Column:
+def _piece_key(text: Column, size: Column, pieces: tuple[Column, Column], shifts: tuple[Column, Column]) -> Column:
     """Hash of two pieces of a text of ``size`` characters, read from ``text`` with each piece shifted."""
     parts = []
     for piece, shift in zip(pieces, shifts):
         start, end = F.floor(size * piece / PIECES), F.floor(size * (piece + 1) / PIECES)
         parts.append(F.substring(text, (start + 1 + shift).cast("int"), (end - start).cast("int")))
-    return F.xxhash64(size, F.lit(PIECES * pieces[0] + pieces[1]), *parts)
+    return F.xxhash64(size, pieces[0] * PIECES + pieces[1], *parts)
+
+
+def _keys(text: Column, moves: list[tuple[int, int, int]]) -> Column:
+    """Keys of every two of the four pieces under each of the ``moves``: characters added before, between and after them."""
+    cases = [dict(zip("pqabc", (*pieces, *move))) for pieces in combinations(range(PIECES), 2) for move in moves]
+    # read from one constant, which keeps the plan small
+    table = F.from_json(F.lit(json.dumps(cases)), "array<struct<p: int, q: int, a: int, b: int, c: int>>")
+    return F.array_distinct(F.transform(table, lambda m: _piece_key(
+        text, F.char_length(text) - m["a"] - m["b"] - m["c"], (m["p"], m["q"]), (m["a"], m["a"] + m["b"]))))
 
 
 def piece_keys(text: Column) -> Column:
     """One key for every two of the four pieces."""
-    return F.array(*[_piece_key(text, F.char_length(text), p, (0, 0)) for p in combinations(range(PIECES), 2)])
+    return _keys(text, [(0, 0, 0)])
 
 
 def shifted_piece_keys(text: Column) -> Column:
-    """The keys that any text within two edits can have.
-
-    Insertions and deletions before a piece shift it; those before, between and after two pieces are two at most.
-    """
-    moves = [m for m in product(range(-EDITS, EDITS + 1), repeat=3) if sum(map(abs, m)) <= EDITS]
-    return F.array_distinct(F.array(*[
-        _piece_key(text, F.char_length(text) - sum(m), p, (m[0], m[0] + m[1]))
-        for p in combinations(range(PIECES), 2) for m in moves]))
+    """The keys that any text within two edits can have."""
+    return _keys(text, [m for m in product(range(-EDITS, EDITS + 1), repeat=3) if sum(map(abs, m)) <= EDITS])
 
 
 def spelling_corrections(texts: DataFrame, factor: float = 2) -> DataFrame:
