@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from songsift.jobs.search_log import (DEFAULT_DAYS, DEFAULT_END_DATE, QUERY_ACTION_FEATURES_SQL,
                                       query_action_features)
 from songsift.jobs.sqltext import line_fields_sql, quoted_metrics, tag_vectors_sql
-from songsift.plans import quality, training, users
+from songsift.plans import click_taste, quality, training, users
 from songsift.schemas import METRICS, TAG_VOCABULARY
 from songsift.sources.sinks import write_csv
 from songsift.sources.tables import read_table
@@ -84,6 +84,20 @@ def training_table_with_taste(spark: SparkSession, root: str, end_date: str = DE
         users.taste_directions(_lines(spark, root, "song_tag_lines"), "song_id"))
 
 
+def user_taste_from_clicks(spark: SparkSession, root: str, end_date: str = DEFAULT_END_DATE,
+                           days: int = DEFAULT_DAYS) -> DataFrame:
+    """Taste of sample users without tags, from the songs behind the queries they clicked."""
+    return click_taste.user_taste_from_clicks(
+        training_samples(spark, root), _lines(spark, root, "user_tag_lines"), _lines(spark, root, "song_tag_lines"),
+        query_action_features(spark, root, end_date, days, ordered=False))
+
+
+def write_user_taste_from_clicks(spark: SparkSession, root: str, output: str, end_date: str = DEFAULT_END_DATE,
+                                 days: int = DEFAULT_DAYS) -> None:
+    """Replace ``output`` with these tastes as text lines in the layout of ``user_tag_lines``."""
+    click_taste.taste_lines(user_taste_from_clicks(spark, root, end_date, days)).write.mode("overwrite").text(output)
+
+
 def write_samples_with_features(spark: SparkSession, root: str, output: str,
                                 end_date: str = DEFAULT_END_DATE, days: int = DEFAULT_DAYS,
                                 skip_missing: bool = False) -> None:
@@ -371,3 +385,14 @@ SELECT s.uid, s.queryid, s.label, c.client, p.gender, {quoted_metrics('q.')},
 FROM s LEFT JOIN c ON c.uid = s.uid LEFT JOIN p ON p.uid = s.uid LEFT JOIN u ON u.uid = s.uid
 LEFT JOIN q ON CAST(q.queryid AS VARCHAR) = s.queryid LEFT JOIN t ON t.song_id = CAST(q.id AS VARCHAR)
 """
+
+USER_TASTE_FROM_CLICKS_SQL = f"""
+WITH s AS (SELECT a[1] AS uid, a[2] AS queryid FROM (SELECT {line_fields_sql()} AS a FROM sample_lines)
+           WHERE len(a) >= 4 AND a[4] = '1'),
+u AS ({tag_vectors_sql("user_tag_lines", "uid")}), t AS ({tag_vectors_sql("song_tag_lines", "song", number="DOUBLE")}),
+f AS ({QUERY_ACTION_FEATURES_SQL}),
+m AS (SELECT s.uid, t.* EXCLUDE (line_no, song) FROM s JOIN f ON CAST(f.queryid AS VARCHAR) = s.queryid
+      JOIN t ON t.song = CAST(f.id AS VARCHAR) WHERE s.uid NOT IN (SELECT uid FROM u))
+SELECT uid, tag, score FROM (UNPIVOT (SELECT uid, avg(COLUMNS(* EXCLUDE (uid))) FROM m GROUP BY uid)
+                             ON COLUMNS(* EXCLUDE (uid)) INTO NAME tag VALUE score) WHERE score > 0
+"""
