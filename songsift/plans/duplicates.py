@@ -52,22 +52,36 @@ def comparable(entries: DataFrame) -> DataFrame:
         F.floor(F.col("publishtime") / F.lit(MILLIS_PER_DAY)).cast("int").alias("day"), "score", "fee")
 
 
+def _keys(kind: Column | str, names: list[Column], artists: list[Column]) -> list[Column]:
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    return [F.struct(kind.alias("kind"), name.alias("name"), artist.alias("artist")) for name in names for artist in artists]
+
+
 def candidate_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs released at most ``DAYS_APART`` days apart that share the artist or the name but for a last character.
+    """Pairs released at most ``DAYS_APART`` days apart with one artist and one name, but for a last character.
 
-    Every key holds the day, so an artist or a name that a third of the catalogue carries is spread over all
-    days.  Each pair comes once, with the level of each field (null where one entry lacks it).
+    An artist is the same if its id or its name is.  If one entry has no name, or neither id nor name of its
+    artist, the other of the two suffices.  Every key holds the day, and nearly all hold name and artist, so
+    neither an artist nor a title that a third of the catalogue carries meets itself.  Each pair comes once,
+    with the level of each field (null where one entry lacks it).
     """
-    names = F.array(F.struct(F.lit("name").alias("kind"), F.col("name").alias("value")),
-                    F.struct(F.lit("name").alias("kind"), _cut("name").alias("value")),
-                    F.struct(F.lit("id").alias("kind"), F.col("artistid").cast("string").alias("value")),
-                    F.struct(F.lit("artist").alias("kind"), F.col("artistname").alias("value")))
-    fields = F.struct("entry", "name", "artistid", "artistname", "day", "score", "fee")
-    keyed = entries.where("day IS NOT NULL").select(fields.alias("a"), F.explode(F.array_distinct(names)).alias("key")).where(
-        "key.value IS NOT NULL")
-    later = F.explode(F.sequence(F.col("a.day"), F.col("a.day") + DAYS_APART)).alias("day")
-    first = keyed.select("a", "key", later)
-    second = keyed.select(F.col("a").alias("b"), "key", F.col("a.day").alias("day"))
+    none = F.lit("")
+    names = [F.concat(F.lit("="), "name"), F.concat(F.lit("="), _cut("name"))]
+    artists = [F.concat(F.lit("id"), F.col("artistid").cast("string")), F.concat(F.lit("name"), "artistname")]
+    nameless, unsigned = F.col("name").isNull(), F.col("artistid").isNull() & F.col("artistname").isNull()
+
+    def side(own: str, other: str) -> Column:
+        # A key of kind "first" joins a first entry that lacks the field to any second one, and "second" vice versa.
+        return F.array(*_keys("both", names, artists), *_keys(F.when(nameless, own), [none], artists),
+                       *_keys(other, [none], artists), *_keys(F.when(unsigned, own), names, [none]), *_keys(other, names, [none]))
+
+    def keyed(own: str, other: str, label: str) -> DataFrame:
+        fields = F.struct("entry", "name", "artistid", "artistname", "day", "score", "fee")
+        whole = F.filter(side(own, other), lambda k: k["kind"].isNotNull() & k["name"].isNotNull() & k["artist"].isNotNull())
+        return entries.where("day IS NOT NULL").select(fields.alias(label), F.explode(F.array_distinct(whole)).alias("key"))
+
+    first = keyed("first", "second", "a").withColumn("day", F.explode(F.sequence("a.day", F.col("a.day") + DAYS_APART)))
+    second = keyed("second", "first", "b").withColumn("day", F.col("b.day"))
     # Of two entries on one day the smaller label comes first; otherwise the earlier one does.
     met = first.join(second, ["key", "day"]).where("a.day < b.day OR a.entry < b.entry")
     equal = lambda field: F.when(F.col(f"a.{field}") == F.col(f"b.{field}"), 0).when(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("action_log", "sample_lines", "client_lines", "profile_lines", "user_tag_lines",
-          "song_tag_lines", "song", "audio", "album", "artist_feed")
+          "song_tag_lines", "song", "audio", "album", "artist_feed", "events")
 
 
 def data_root() -> str:
