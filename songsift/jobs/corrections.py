@@ -34,7 +34,7 @@ def run_late_feature_correction(spark: SparkSession, root: str, table: str, firs
     if dates:
         logs = log_range(spark, root, dates[0], dates[-1], int(days), False)
         features = backfill_features(logs, dates[0], dates[-1], int(days)).where(F.col("end_date").isin(dates))
-        write_parquet(by_day(features, "queryid", day="end_date"), table, partition_by=["end_date"],
+        write_parquet(by_day(features, "end_date"), table, partition_by=["end_date"],
                       dynamic_partitions=True)
     return [d.isoformat() for d in dates]
 

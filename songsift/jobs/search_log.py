@@ -143,9 +143,13 @@ def action_log_ingest(spark: SparkSession, root: str) -> DataFrame:
     return log_reports.clean_action_log(read_action_log(spark, root))
 
 
-def by_day(df: DataFrame, *columns: str, files: int = 8, day: str = "dt") -> DataFrame:
-    """Deal rows so that a table partitioned by ``day`` gets at most ``files`` files per day."""
-    return df.repartition(day, F.pmod(F.xxhash64(*columns), F.lit(files)))
+def by_day(df: DataFrame, day: str = "dt") -> DataFrame:
+    """Gather the rows of each ``day`` for a table partitioned by it.
+
+    Adaptive execution splits a large day over as many tasks as its size needs and leaves a small one in
+    one file (target size: ``spark.sql.adaptive.advisoryPartitionSizeInBytes``).
+    """
+    return df.hint("rebalance", day)
 
 
 def run_action_log_ingest(spark: SparkSession, root: str, output: str,
@@ -158,7 +162,7 @@ def run_action_log_ingest(spark: SparkSession, root: str, output: str,
     logs = read_action_log(spark, root)
     if days:
         logs = logs.where(F.col("dt").isin(*[_dt.date.fromisoformat(d) for d in days]))
-    write_parquet(by_day(log_reports.clean_action_log(logs), "q", "id"), output, partition_by=["dt"],
+    write_parquet(by_day(log_reports.clean_action_log(logs)), output, partition_by=["dt"],
                   dynamic_partitions=True)
     return log_reports.log_repeat_report(logs)
 
@@ -226,7 +230,7 @@ def run_query_features_backfill(spark: SparkSession, root: str, output: str,
         return []
     logs = log_range(spark, root, pending[0], pending[-1], n, skip_missing)
     sums_path = scratch_path(spark, "backfill-daily-sums")
-    by_day(query_features.daily_counter_sums(logs), "q", "id").write.partitionBy("dt").parquet(sums_path)
+    by_day(query_features.daily_counter_sums(logs)).write.partitionBy("dt").parquet(sums_path)
     sums = spark.read.parquet(sums_path)
     written = []
     for d in pending:
@@ -251,7 +255,7 @@ def query_feature_table(spark: SparkSession, root: str, output: str | None = Non
     from songsift.session import scratch_path
     table = output or scratch_path(spark, "query-feature-table")
     features = query_features_backfill(spark, root, first_end, last_end, days)
-    write_parquet(by_day(features, "queryid", day="end_date"), table, partition_by=["end_date"],
+    write_parquet(by_day(features, "end_date"), table, partition_by=["end_date"],
                   dynamic_partitions=True)
     return spark.read.parquet(table).where(F.col("end_date").between(
         F.lit(first_end).cast("date"), F.lit(last_end).cast("date"))).select(*features.columns)

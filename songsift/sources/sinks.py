@@ -115,8 +115,9 @@ def replace_folder(spark: SparkSession, staging: str, final_path: str) -> None:
     """
     fs = FileSystem(spark, final_path)
     fs.mkdirs(final_path.rstrip("/").rpartition("/")[0])
-    if fs.exists(final_path):
-        fs.rename(final_path, beside(final_path, "replaced"))
+    # A folder left in place would take the new one in as a subfolder.
+    if fs.exists(final_path) and not fs.rename(final_path, beside(final_path, "replaced")):
+        raise OSError(f"could not move the old {final_path} aside")
     if not fs.rename(staging, final_path):
         raise OSError(f"could not publish {staging} as {final_path}")
 
@@ -142,9 +143,9 @@ def publish(spark: SparkSession, write, final_path: str) -> bool:
     staging = beside(final_path, "staging")
     write(staging)
     fs.mkdirs(final_path.rpartition("/")[0])
-    if fs.exists(final_path):
-        # an incomplete earlier attempt: keep it aside under a unique name
-        fs.rename(final_path, beside(final_path, "incomplete"))
+    # an incomplete earlier attempt: keep it aside under a unique name
+    if fs.exists(final_path) and not fs.rename(final_path, beside(final_path, "incomplete")):
+        raise OSError(f"could not move the incomplete {final_path} aside")
     if not fs.rename(staging, final_path):
         raise OSError(f"could not publish {staging} as {final_path}")
     return True
