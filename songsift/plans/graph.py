@@ -15,6 +15,8 @@ shuffle but pin every edge of a hot node to one task in every round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,46 +75,54 @@ def query_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         "queryid", F.col("label").alias("component"), "queries")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, check_every: int = 5) -> DataFrame:
+def _moved_ranks(edges: DataFrame, ranks: DataFrame, old: DataFrame, share: str, base: float, damping: float,
+                 step: float) -> DataFrame:
+    """``old`` ranks moved by ``step`` times their distance to what the neighbours' ``ranks`` spread to them.
+
+    The rank before the move is kept in ``old``.
+    """
+    node, neighbour = old.columns[0], ranks.columns[0]
+    gains = edges.join(ranks.select(neighbour, "r"), on=neighbour).select(
+        node, (F.col("r") * F.col(share)).alias("gain"), F.lit(None).cast("double").alias("old"))
+    sums = gains.unionByName(old.select(node, F.lit(0.0).alias("gain"), F.col("r").alias("old"))).groupBy(node).agg(
+        F.sum("gain").alias("gain"), F.max("old").alias("old"))
+    target = F.lit(base) + F.lit(damping) * F.col("gain")
+    return sums.select(node, (F.col("old") + F.lit(step) * (target - F.col("old"))).alias("r"), "old").checkpoint()
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 500) -> DataFrame:
     """Weighted PageRank over the undirected bipartite graph of ``edges``
     (``queryid, song, weight``), with uniform teleport.
 
     Every node spreads its rank over its edges in proportion to their weight.
-    Iterates to the fixed point: every ``check_every`` steps the ranks are
-    checkpointed and the largest relative change since the last check is
-    compared with ``tol``.  Returns ``kind, node, score`` with scores summing to 1.
+    Iterates to the fixed point: songs take the ranks of their queries, then queries
+    those of their songs, until no rank changes by more than ``tol`` of itself.
+    Each move goes beyond its target by the factor that is best for a bipartite
+    graph (successive over-relaxation), so about 25 rounds do where plain steps take 140.
+    Returns ``kind, node, score`` with scores summing to 1.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    # Stored first: a join on a computed query id would hash the text of every log record to drop null ids.
+    edges = edges.checkpoint()
     q_tot = edges.groupBy("queryid").agg(F.sum("weight").alias("wq"))
     s_tot = edges.groupBy("song").agg(F.sum("weight").alias("ws"))
     e = (edges.join(q_tot, on="queryid").join(s_tot, on="song")
          .select("queryid", "song", (F.col("weight") / F.col("wq")).alias("fq"),
                  (F.col("weight") / F.col("ws")).alias("fs"))).checkpoint()
-    n_nodes = q_tot.count() + s_tot.count()
+    queries, songs = e.select("queryid").distinct().checkpoint(), e.select("song").distinct().checkpoint()
+    n_nodes = max(queries.count() + songs.count(), 1)
     base = (1.0 - damping) / n_nodes
-    qr = q_tot.select("queryid", F.lit(1.0 / n_nodes).alias("r"))
-    sr = s_tot.select("song", F.lit(1.0 / n_nodes).alias("r"))
-    qr, sr = qr.checkpoint(), sr.checkpoint()
-    last_q, last_s = qr, sr
-    for i in range(1, max_iter + 1):
-        new_s = e.join(qr, on="queryid").groupBy("song").agg(
-            (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("fq"))).alias("r"))
-        new_q = e.join(sr, on="song").groupBy("queryid").agg(
-            (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("fs"))).alias("r"))
-        qr, sr = new_q, new_s
-        if i % check_every == 0 or i == max_iter:
-            qr, sr = qr.checkpoint(), sr.checkpoint()
-            dq = qr.join(last_q.withColumnRenamed("r", "o"), on="queryid").agg(
-                F.max(F.abs(F.col("r") - F.col("o")) / F.col("r"))).first()[0]
-            ds = sr.join(last_s.withColumnRenamed("r", "o"), on="song").agg(
-                F.max(F.abs(F.col("r") - F.col("o")) / F.col("r"))).first()[0]
-            last_q, last_s = qr, sr
-            if max(dq or 0.0, ds or 0.0) < tol:
-                break
+    step = 2.0 / (1.0 + math.sqrt(1.0 - damping * damping))
+    qr, sr = (nodes.withColumn("r", F.lit(1.0 / n_nodes)) for nodes in (queries, songs))
+    change = F.max(F.abs(F.col("r") - F.col("old")) / F.abs("r"))
+    for _ in range(max_iter):
+        sr = _moved_ranks(e, qr, sr, "fq", base, damping, step)
+        qr = _moved_ranks(e, sr, qr, "fs", base, damping, step)
+        if max(ranks.agg(change).first()[0] or 0.0 for ranks in (qr, sr)) < tol:
+            break
     else:
-        raise RuntimeError(f"ranks still change after {max_iter} steps")
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     return qr.select(F.lit("query").alias("kind"), F.col("queryid").cast("bigint").alias("node"),
                      F.col("r").alias("score")).unionByName(
         sr.select(F.lit("song").alias("kind"), F.col("song").alias("node"), F.col("r").alias("score")))

@@ -73,3 +73,12 @@ def test_pagerank_matches_linear_solve(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for key, value in want.items():
         assert abs(got[key] - value) <= 1e-8 * value
+
+
+def test_pagerank_needs_few_rounds(spark):
+    # a long chain, along which plain steps take about 140 rounds
+    edges = [(i, 1000 + i, 1 + i % 3) for i in range(30)] + [(i + 1, 1000 + i, 2) for i in range(30)]
+    ranks = graph.pagerank(spark.createDataFrame(edges, "queryid int, song bigint, weight bigint"), max_iter=40).collect()
+    want = _exact_pagerank(edges)
+    assert {(r.kind, r.node) for r in ranks} == set(want)
+    assert all(abs(r.score - want[r.kind, r.node]) <= 1e-8 * r.score for r in ranks)
