@@ -179,9 +179,9 @@ def query_features_backfill(spark: SparkSession, root: str, first_end: str = "20
     """Query features for every end date of a range, with an ``end_date`` column.
 
     Each date's window is independent.  The log is read once and reduced to
-    per-day sums per (q, id); only those daily partial sums are fanned out to
-    the end dates whose window holds their day (``days`` copies at most), so
-    the whole range costs one pass over the log rather than one per date.
+    per-day sums per (q, id).  These are gathered by query id and only then fanned
+    out to the end dates whose window holds their day (``days`` copies at most), so
+    the whole range costs one pass over the log, and no copy is shuffled.
     Fails on a day without rows unless ``skip_missing``.
     """
     first = _dt.date.fromisoformat(str(first_end))
@@ -196,10 +196,10 @@ def query_features_backfill(spark: SparkSession, root: str, first_end: str = "20
 
 def backfill_features(logs: DataFrame, first: _dt.date, last: _dt.date, days: int) -> DataFrame:
     """Query features per end date from ``first`` to ``last`` over ``days``-day windows."""
-    daily = query_features.daily_counter_sums(logs)
+    daily = query_features.gathered_by_query(query_features.daily_counter_sums(logs))
     ends = F.sequence(F.greatest(F.col("dt"), F.lit(first)),
                       F.least(F.date_add(F.col("dt"), days - 1), F.lit(last)))
-    fanned = daily.select(F.explode(ends).alias("end_date"), "q", "id", "n", *METRICS)
+    fanned = daily.select(F.explode(ends).alias("end_date"), "queryid", "q", "id", "n", *METRICS)
     return query_features.query_action_features_from_sums(fanned, keys=("end_date",))
 
 

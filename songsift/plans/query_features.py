@@ -86,19 +86,32 @@ def daily_counter_sums(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in METRICS])
 
 
+def gathered_by_query(sums: DataFrame) -> DataFrame:
+    """Additive rows with their ``queryid``, those of one id in one partition.
+
+    All later steps of the features group by the id, so copies of the rows for many
+    end dates can be made after this shuffle.  Of a frequent query it moves one row per
+    day and item, however often it was searched.
+    """
+    return sums.withColumn("queryid", query_id("q")).repartition("queryid")
+
+
 def query_action_features_from_sums(sums: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Query features from additive rows ``keys..., q, id, n, <counter sums>``.
 
     Rows of one (keys, q, id) are summed, means are sums divided by records,
     and the best item per text and the busiest text per id are kept as in
     :func:`query_action_features`.  ``keys`` (for example an end date) make
-    independent feature tables side by side.
+    independent feature tables side by side.  Rows that carry their ``queryid`` and
+    are partitioned by it (:func:`gathered_by_query`) are not shuffled again.
     """
     k = list(keys)
-    totals = sums.groupBy(*k, "q", "id").agg(F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in METRICS])
-    means = totals.select(*k, "q", "id", *[(F.col(m) / F.col("n")).alias(m) for m in METRICS])
-    best = top_per_group(means, [*k, "q"], [*desc("total"), *asc("id")])
-    keyed = best.withColumn("queryid", query_id("q"))
+    known = "queryid" in sums.columns
+    text = [*k, "queryid", "q"] if known else [*k, "q"]
+    totals = sums.groupBy(*text, "id").agg(F.sum("n").alias("n"), *[F.sum(m).alias(m) for m in METRICS])
+    means = totals.select(*text, "id", *[(F.col(m) / F.col("n")).alias(m) for m in METRICS])
+    best = top_per_group(means, text, [*desc("total"), *asc("id")])
+    keyed = best if known else best.withColumn("queryid", query_id("q"))
     unique = top_per_group(keyed, [*k, "queryid"], [*desc("total"), *asc("q")])
     return unique.select(*k, "id", "q", *METRICS, "queryid",
                          F.lit(1).alias("rank"), F.lit(1).alias("rank_by_queryid"))
