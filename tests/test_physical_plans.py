@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from songsift.jobs import catalog, search_log, training, users
+from songsift.jobs import catalog, corrections, search_log, training, users
 from songsift.plans import training as plans
 from songsift.schemas import METRICS
 
@@ -111,3 +111,14 @@ def test_hot_user_and_hot_query_are_split(spark, scratch_dir):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_backfill_copies_are_not_shuffled(spark):
+    # one shuffle sums the log per day, one gathers the sums by query; the copies for the end dates stay in place
+    text = plan_text(search_log.query_features_backfill(spark, _root()))
+    assert len(re.findall(r"Arguments: hashpartitioning", text)) == 2
+
+
+def test_late_correction_copies_are_not_shuffled(spark):
+    text = plan_text(corrections.late_feature_correction(spark, _root()))
+    assert len(re.findall(r"Arguments: hashpartitioning", text)) == 2
