@@ -11,12 +11,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songsift.functions.queryid import query_id_from_text
 from songsift.plans.models import is_training_uid
 from songsift.schemas import METRICS, TAG_VOCABULARY
+from songsift.session import checkpoint_dir
 
 USER_CATEGORIES = ["client", "gender", "segment"]
 QUERY_NUMBERS = [*[f"log_{m}" for m in METRICS], "click_share", "known"]
@@ -26,15 +27,17 @@ def user_traits(samples: DataFrame, clients: DataFrame, profiles: DataFrame, tag
     """One row per sample user: platform, gender and mean taste vector.
 
     A user with several platforms or genders gets the first in text order;
-    missing ones are ``missing``, and a missing taste is all zero.
+    missing ones are ``missing``, and a missing taste is all zero.  The rows are
+    stored below the shared checkpoint folder: learning reads them several times.
     """
+    checkpoint_dir(samples.sparkSession)
     taste = tag_vectors.groupBy("uid").agg(*[F.avg(f"`{t}`").alias(t) for t in TAG_VOCABULARY])
     joined = (samples.select("uid").distinct()
               .join(clients.groupBy("uid").agg(F.min("client").alias("client")), "uid", "left")
               .join(profiles.groupBy("uid").agg(F.min("gender").alias("gender")), "uid", "left")
               .join(taste, "uid", "left"))
     filled = joined.fillna("missing", ["client", "gender"]).fillna(0.0, list(TAG_VOCABULARY))
-    return filled.withColumn("segment", F.concat_ws("|", "client", "gender"))
+    return filled.withColumn("segment", F.concat_ws("|", "client", "gender")).checkpoint()
 
 
 def with_query_traits(rows: DataFrame, query_features: DataFrame) -> DataFrame:
@@ -73,13 +76,40 @@ def click_chance(model: PipelineModel, pairs: DataFrame, *columns: str) -> DataF
     return model.transform(pairs).select(*columns, vector_to_array("probability")[1].alias("score"))
 
 
+def _weighted(vector: str, weights: list[float]) -> Column:
+    """Sum of the entries of an ML vector, each times its weight."""
+    products = F.zip_with(vector_to_array(vector), F.lit(weights), lambda x, w: x * w)
+    return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+
+
 def rank_for_users(model: PipelineModel, users: DataFrame, candidates: DataFrame, query_features: DataFrame) -> DataFrame:
     """Every candidate query ranked for every user, ties to the smaller id.
 
-    ``candidates`` is a top-k report, so its ``k`` rows are safe to send to all
-    tasks.  Users stay where they are: no row is shuffled after pairing.
+    The model is linear before its last step: a user's part, a query's part and the
+    user's responses to two numbers of the query.  The parts are computed once per
+    user and once per query, so a pair costs two products.  ``candidates`` is a
+    top-k report, so its ``k`` rows are safe to send to all tasks; each user's
+    ranking is made from the user's own row, and no pair is shuffled.
     """
+    *encoders, _, _, _, regression = model.stages
+    inputs = PipelineModel(encoders)
     queries = with_query_traits(candidates.select("queryid", F.col("queryid").alias("_qid")), query_features)
-    scored = click_chance(model, users.crossJoin(F.broadcast(queries)), "uid", "queryid")
-    order = Window.partitionBy("uid").orderBy(F.col("score").desc(), "queryid")
-    return scored.withColumn("rank", F.row_number().over(order))
+    nobody = queries.select("*", *[F.lit("missing").alias(c) for c in USER_CATEGORIES], *[F.lit(0.0).alias(t) for t in TAG_VOCABULARY])
+    encoded_users = inputs.transform(users.withColumn("total_bin", F.lit("0")))
+
+    indexer = encoders[0]
+    bins = len(indexer.labelsArray[-1])
+    weights = [float(w) for w in regression.coefficients]
+    n = (len(weights) - bins - len(QUERY_NUMBERS)) // 3
+    own, rest, fit = weights[:n], weights[n:-2 * n], weights[-2 * n:]
+    numbers = sum((F.col(c) * w for c, w in zip(QUERY_NUMBERS, rest[bins:])), F.lit(float(regression.intercept)))
+    query = F.struct("queryid", (_weighted("total_bin_vector", rest[:bins]) + numbers).alias("base"), "log_total", "click_share")
+    offered = inputs.transform(nobody).agg(F.collect_list(query).alias("_queries"))
+
+    parts = encoded_users.select("uid", _weighted("user", own).alias("_base"), _weighted("user", fit[0::2]).alias("_total"),
+                                 _weighted("user", fit[1::2]).alias("_share"))
+    score = lambda q: 1 / (1 + F.exp(-(F.col("_base") + q["base"] + F.col("_total") * q["log_total"]
+                                       + F.col("_share") * q["click_share"])))
+    ranked = F.sort_array(F.transform("_queries", lambda q: F.struct((-score(q)).alias("below"), q["queryid"].alias("queryid"))))
+    return parts.crossJoin(F.broadcast(offered)).select("uid", F.posexplode(ranked).alias("_place", "_query")).select(
+        "uid", "_query.queryid", (-F.col("_query.below")).alias("score"), (F.col("_place") + 1).alias("rank"))

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from songsift.jobs import catalog, corrections, search_log, training, users
+from songsift.jobs import catalog, corrections, models, search_log, training, users
+from songsift.plans import related
 from songsift.plans import training as plans
 from songsift.schemas import METRICS
 
@@ -122,3 +123,19 @@ def test_backfill_copies_are_not_shuffled(spark):
 def test_late_correction_copies_are_not_shuffled(spark):
     text = plan_text(corrections.late_feature_correction(spark, _root()))
     assert len(re.findall(r"Arguments: hashpartitioning", text)) == 2
+
+
+def test_user_rankings_are_made_without_a_sort_of_all_pairs(spark):
+    text = plan_text(models.personal_trending_queries(spark, os.path.join(data_root(), "sf0.001"), k=5))
+    ranking = text[text.index("Generate"):]
+    assert "Window" not in text[:text.index("Generate")] and "posexplode" in ranking
+
+
+def test_gender_inference_parses_taste_lines_once(spark):
+    # the stored vectors serve both learning and scoring
+    assert "user_tag_lines" not in plan_text(models.unknown_gender_inference(spark, _root()))
+
+
+def test_related_queries_are_ranked_in_one_shuffle(spark):
+    vectors = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(50)], "queryid int, vector array<float>")
+    assert len(re.findall(r"Arguments: hashpartitioning", plan_text(related.nearest_queries(vectors)))) == 1
