@@ -6,9 +6,8 @@ h = (h * 131 + u) mod 2^31.  Sample lines carry ids computed this way by
 upstream systems, so the function must be bit-exact; Spark's own ``hash`` or
 ``xxhash64`` would silently break the sample-to-feature join.
 
-Spark has no UTF-16 iterator, so the text is encoded as UTF-16BE, hex-printed,
-cut into four-digit groups (one group per code unit) and folded with
-``aggregate``.  Reducing modulo 2^31 at each step in 64-bit arithmetic equals
+The text is split into characters and folded over their code points with
+``aggregate``; a character beyond U+FFFF counts as its two UTF-16 code units.  Reducing modulo 2^31 at each step in 64-bit arithmetic equals
 32-bit wrap-around followed by clearing the sign bit, and never overflows.
 
 The fold is a higher-order function, which runs outside whole-stage code
@@ -28,13 +27,13 @@ MODULUS = 2 ** 31
 def query_id(text: Column | str) -> Column:
     """31-bit query id of ``text`` (lower-cased first, no trimming); null stays null."""
     col = F.col(text) if isinstance(text, str) else text
-    hexed = F.hex(F.encode(F.lower(col), "UTF-16BE"))
-    units = F.regexp_extract_all(hexed, F.lit("([0-9A-F]{4})"), 1)
-    folded = F.aggregate(
-        units,
-        F.lit(0).cast("bigint"),
-        lambda h, u: (h * MULTIPLIER + F.conv(u, 16, 10).cast("bigint")) % MODULUS,
-    )
+    points = F.transform(F.split(F.lower(col), ""), F.ascii)
+
+    def fold(h: Column, p: Column) -> Column:
+        high, low = F.lit(0xD7C0) + F.shiftright(p, 10), F.lit(0xDC00) + p.bitwiseAND(0x3FF)
+        return F.when(p < 0x10000, h * MULTIPLIER + p).otherwise((h * MULTIPLIER + high) * MULTIPLIER + low) % MODULUS
+
+    folded = F.aggregate(points, F.lit(0).cast("bigint"), fold)
     return F.when(col.isNotNull(), folded.cast("int"))
 
 

@@ -11,6 +11,7 @@ from songsift.schemas import METRICS
 from songsift.streaming.batches import read_batches, write_batch
 from songsift.streaming.sources import run_to_completion
 
+FILES_PER_DAY = 8  # at most, of one micro-batch
 LOG_COLUMNS = ["dt", "id", "q", "anttypes", "arrived_at"]
 CLEAN_COLUMNS = ["dt", "id", "q", *METRICS, "arrived_at", "queryid", "late"]
 CLEAN_SCHEMA = ("dt date, id bigint, q string, " + ", ".join(f"`{m}` double" for m in METRICS)
@@ -30,7 +31,8 @@ def merge_new_records(batch: DataFrame, output: str, batch_id: int) -> None:
         known = read_batches(spark, output, CLEAN_SCHEMA).where(
             F.col("dt").isin(days) & (F.col("batch_id") != batch_id)).alias("known")
         same = [F.col(f"new.`{c}`").eqNullSafe(F.col(f"known.`{c}`")) for c in ("dt", "id", "q", *METRICS, "arrived_at")]
-        write_batch(new.alias("new").join(known, same, "left_anti"), output, batch_id, partition_by=("dt",))
+        fresh = new.alias("new").join(known, same, "left_anti")
+        write_batch(fresh.repartition("dt", F.pmod(F.xxhash64("q", "id", "arrived_at"), F.lit(FILES_PER_DAY))), output, batch_id, partition_by=("dt",))
     new.unpersist()
 
 

@@ -183,3 +183,14 @@ def test_ingest_goes_on_after_its_table_was_compacted(spark, scratch_dir):
     want = log_reports.clean_action_log(spark.createDataFrame(_rows(SPEC_A + SPEC_B), ACTION_LOG_SCHEMA))
     assert sorted(rows_of(ingest.clean_log(spark, out)), key=str) == sorted(rows_of(want), key=str)
     assert len(os.listdir(os.path.join(out, "dt=2024-03-01"))) == 1
+
+
+def test_ingest_writes_few_files_per_day(spark, scratch_dir):
+    counters = ", ".join(f"'{m}', 1D" for m in METRICS)
+    batch = spark.range(400, numPartitions=40).selectExpr(
+        "DATE'2024-03-01' AS dt", "id", "concat('song ', id) AS q", f"named_struct({counters}) AS anttypes",
+        "TIMESTAMP'2024-03-01 10:00:00' AS arrived_at")
+    out = os.path.join(scratch_dir, "clean-few-files")
+    ingest.merge_new_records(batch.repartition(40), out, 0)
+    files = [f for _, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
+    assert 0 < len(files) <= 8 and spark.read.parquet(out).count() == 400
