@@ -77,7 +77,8 @@ def nearest_queries(vectors: DataFrame, k: int = 10, orders: int = 8, block: int
     found = (placed.repartitionByRange("sort_order", "signs", "queryid")
              .sortWithinPartitions("sort_order", "signs", "queryid").mapInArrow(compare, PAIRS))
     best = Window.partitionBy("queryid").orderBy(F.desc("similarity"), "other")
-    return (found.dropDuplicates(["queryid", "other"]).withColumn("rank", F.row_number().over(best))
+    # one shuffle by query serves both the duplicates and the ranking
+    return (found.repartition("queryid").dropDuplicates(["queryid", "other"]).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= k).select("queryid", "other", "similarity", "rank"))
 
 
