@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songsift.functions.queryid import query_id
+from songsift.plans.log_reports import distinct_records
 from songsift.schemas import VALID_STATUS
 
 
@@ -17,7 +18,7 @@ def weekly_artist_chart(logs: DataFrame, songs: DataFrame, albums: DataFrame, ar
     """
     owned = songs.select("id", "albumid").join(
         albums.where(F.col("artistid").isNotNull()).select(F.col("id").alias("albumid"), "artistid"), "albumid")
-    per_text = (logs.where(F.col("id").isNotNull()).distinct().join(owned, "id")
+    per_text = (distinct_records(logs.where(F.col("id").isNotNull())).join(owned, "id")
                 .groupBy(F.trunc("dt", "week").alias("week"), "artistid", "q")
                 .agg(F.sum(F.coalesce("anttypes.total", F.lit(0.0))).alias("actions")))
     per_query = per_text.groupBy("week", "artistid", query_id("q").alias("queryid")).agg(F.sum("actions").alias("actions"))
@@ -52,7 +53,7 @@ def artist_alias_history(feed: DataFrame) -> DataFrame:
 def searched_texts(logs: DataFrame) -> DataFrame:
     """How many log records hold each text; case and extra blanks don't matter, and repeated deliveries count once."""
     text = F.trim(F.regexp_replace(F.lower("q"), " +", " "))
-    return (logs.where(F.col("q").isNotNull()).distinct().groupBy(text.alias("text")).agg(F.count("*").alias("rows"))
+    return (distinct_records(logs.where(F.col("q").isNotNull())).groupBy(text.alias("text")).agg(F.count("*").alias("rows"))
             .where("text != ''"))
 
 

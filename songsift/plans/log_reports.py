@@ -1,6 +1,6 @@
 """Reports and clean tables over the whole search log.
 
-Exact de-duplication of log records needs one shuffle on all columns; every
+Exact de-duplication of log records needs one shuffle of all columns; every
 other step aggregates before it shuffles, and query ids are hashed after the
 data has been reduced to distinct texts (or text-day pairs).
 """
@@ -28,12 +28,27 @@ def is_late(dt_col: str = "dt", ts_col: str = "arrived_at") -> Column:
     return F.unix_micros(F.col(ts_col)) >= day_start_micros(dt_col) + F.lit(MICROS_PER_DAY)
 
 
+def copies_gathered(logs: DataFrame) -> DataFrame:
+    """Log records with all copies of one record in the same partition.
+
+    Nearly all records differ, so combining copies before the shuffle would hold a whole
+    input split in memory and save little.  After it a task holds one shuffle partition.
+    Counters are left out of the key: copies agree in them anyway.
+    """
+    return logs.repartition(*[c for c in logs.columns if c != "anttypes"])
+
+
+def distinct_records(logs: DataFrame) -> DataFrame:
+    """Log records that are equal in every column, once each."""
+    return copies_gathered(logs).distinct()
+
+
 def daily_query_volume(logs: DataFrame) -> DataFrame:
     """Per (dt, queryid): distinct records, distinct raw texts and counter sums.
 
     Records equal in every column count once; null texts are left out.
     """
-    distinct = logs.where(F.col("q").isNotNull()).distinct()
+    distinct = distinct_records(logs.where(F.col("q").isNotNull()))
     flat = distinct.select("dt", "q", F.col("anttypes.total").alias("total"),
                            F.col("anttypes.click").alias("click"))
     return daily_query_volume_from_clean(flat)
@@ -97,7 +112,7 @@ def late_arrival_report(logs: DataFrame) -> DataFrame:
 
 def log_repeat_report(logs: DataFrame) -> DataFrame:
     """Per log day: rows, distinct rows, rows delivered more than once and extra copies."""
-    copies = logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = copies_gathered(logs).groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy("dt").agg(
         F.sum("_copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -143,4 +158,4 @@ def clean_action_log(logs: DataFrame) -> DataFrame:
     """The log with repeated deliveries removed (one shuffle over all columns),
     counters flattened, the query id attached and a flag for records that
     arrived after their day."""
-    return clean_log_columns(logs.distinct())
+    return clean_log_columns(distinct_records(logs))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from songsift.jobs import catalog, corrections, models, search_log, training, users
+from songsift.jobs import catalog, charts, corrections, models, search_log, training, users
 from songsift.plans import related
 from songsift.plans import training as plans
 from songsift.schemas import METRICS
@@ -139,3 +139,11 @@ def test_gender_inference_parses_taste_lines_once(spark):
 def test_related_queries_are_ranked_in_one_shuffle(spark):
     vectors = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(50)], "queryid int, vector array<float>")
     assert len(re.findall(r"Arguments: hashpartitioning", plan_text(related.nearest_queries(vectors)))) == 1
+
+
+@pytest.mark.parametrize("job", [search_log.log_repeat_report, search_log.daily_query_volume, search_log.action_log_ingest,
+                                 charts.query_completions])
+def test_log_records_are_compared_after_the_shuffle(spark, job):
+    # before it, nearly every record of an input split would stay in the task's memory
+    tree = plan_text(job(spark, _root())).split("(1) Scan")[0]
+    assert "Aggregate" in tree and "Aggregate" not in tree.rsplit("Exchange", 1)[1]
