@@ -56,17 +56,19 @@ def training_table_with_taste(samples: DataFrame, clients: DataFrame, profiles:
 
     ``user_taste`` (by ``uid``) and ``song_taste`` (by ``song_id``) hold directions
     of length 1.  Repeated ones multiply rows; ``taste_match`` is null when either
-    is missing.  All joins on ``uid`` come first, so they share one shuffle.
+    is missing.  All joins on ``uid`` come first, so they share one shuffle.  Songs
+    join the queries, which are far fewer than the samples, so the samples are not
+    shuffled once more by song.
     """
     keyed = samples.withColumn("_qid", query_id_from_text("queryid"))
     queries = query_features.where(F.col("queryid").isNotNull()).select(
         F.col("queryid").alias("_qid"), F.col("id").cast("string").alias("_song"), *METRICS)
+    songs = song_taste.select(F.col("song_id").alias("_song"), F.col("direction").alias("_tags"))
     out = attach_features(keyed, [
         (clients, "uid", ["client"]),
         (profiles, "uid", ["gender"]),
         (user_taste.withColumnRenamed("direction", "_user"), "uid", ["_user"]),
-        (queries, "_qid", ["_song", *METRICS]),
-        (song_taste.select(F.col("song_id").alias("_song"), F.col("direction").alias("_tags")), "_song", ["_tags"]),
+        (attach_features(queries, [(songs, "_song", ["_tags"])]), "_qid", ["_tags", *METRICS]),
     ])
     cosine = F.aggregate(F.zip_with("_user", "_tags", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     return out.select(*TRAINING_COLUMNS, F.when(

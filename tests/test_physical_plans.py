@@ -147,3 +147,14 @@ def test_log_records_are_compared_after_the_shuffle(spark, job):
     # before it, nearly every record of an input split would stay in the task's memory
     tree = plan_text(job(spark, _root())).split("(1) Scan")[0]
     assert "Aggregate" in tree and "Aggregate" not in tree.rsplit("Exchange", 1)[1]
+
+
+def test_samples_are_not_shuffled_by_song(spark):
+    # songs join the queries, so the last shuffle of the samples is the one by query id
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = training.training_table_with_taste(spark, _root())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search(r"Exchange hashpartitioning\((\w+)#", plan)[1] == "_qid"

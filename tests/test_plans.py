@@ -191,3 +191,24 @@ def test_cohort_keep_keys(spark):
     tags = users.tag_vectors(_lines(spark, ["u1\t摇滚_7:0.5"])).rows
     rows = {r.uid: r["摇滚_7"] for r in training.cohort_user_tags(cohort, tags, keep_keys=True).collect()}
     assert rows == {"u1": 0.5, "u9": None}
+
+
+def test_taste_match_with_repeated_and_missing_keys(spark):
+    """Made-up rows: repeated tag lines multiply rows, and null or unknown keys keep the sample."""
+    samples = spark.createDataFrame([("u1", "97", "1"), ("u1", "97", "1"), (None, "97", "0"), ("u1", None, "0"),
+                                     ("u1", "98", "0"), ("u1", "097", "0"), ("u2", "97", "")],
+                                    "uid string, queryid string, label string")
+    clients = spark.createDataFrame([("u1", "iphone"), (None, "other")], "uid string, client string")
+    profiles = spark.createDataFrame([("u1", "2"), (None, "1")], "uid string, gender string")
+    queries = spark.createDataFrame([(97, 10), (98, None), (None, 10)], "queryid int, id bigint").select("*", *[F.lit(1.0).alias(m) for m in METRICS])
+    user_taste = spark.createDataFrame([("u1", [1.0, 0.0]), ("u1", [0.0, 1.0]), ("u2", None), (None, [1.0, 0.0])],
+                                       "uid string, direction array<double>")
+    song_taste = spark.createDataFrame([("10", [0.6, 0.8]), ("10", [1.0, 0.0]), (None, [1.0, 0.0])],
+                                       "song_id string, direction array<double>")
+    table = training.training_table_with_taste(samples, clients, profiles, queries, user_taste, song_taste)
+    got = sorted(((r.uid, r.queryid, r.label, r.client, r.total, r.taste_match) for r in table.collect()), key=str)
+    want = [("u1", "97", "1", "iphone", 1.0, match) for match in (0.6, 0.8, 1.0, 0.0)] * 2
+    want += [(None, "97", "0", None, 1.0, None)] * 2 + [("u2", "97", "", None, 1.0, None)] * 2
+    want += [("u1", None, "0", "iphone", None, None)] * 2 + [("u1", "98", "0", "iphone", 1.0, None)] * 2
+    want += [("u1", "097", "0", "iphone", None, None)] * 2
+    assert got == sorted(want, key=str)
