@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from songsift.plans import catalog, log_reports, query_features
 from songsift.schemas import ACTION_LOG_SCHEMA, ARTIST_FEED_SCHEMA, METRICS
 from songsift.streaming import artists, ingest, search
-from songsift.streaming.batches import compact_batches
+from songsift.streaming.batches import compact_batches, write_batch
 from songsift.streaming.sources import action_log_stream, artist_feed_stream
 
 
@@ -139,7 +139,7 @@ def test_feature_snapshots_follow_the_stream(spark, scratch_dir):
 
 
 def test_replayed_batch_replaces_its_own_rows(spark, scratch_dir):
-    from songsift.streaming.batches import read_batches, write_batch
+    from songsift.streaming.batches import read_batches
     table = os.path.join(scratch_dir, "t")
     day = spark.createDataFrame([(dt.date(2024, 3, 1), "a", 1), (dt.date(2024, 3, 2), "b", 2)],
                                 "dt date, q string, rows bigint")
@@ -194,3 +194,34 @@ def test_ingest_writes_few_files_per_day(spark, scratch_dir):
     ingest.merge_new_records(batch.repartition(40), out, 0)
     files = [f for _, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
     assert 0 < len(files) <= 8 and spark.read.parquet(out).count() == 400
+
+
+def test_daily_counts_keep_only_the_columns_they_need(spark, scratch_dir, monkeypatch):
+    src, out, ck = (os.path.join(scratch_dir, x) for x in ("src", "out", "ck"))
+    kept = []
+
+    def noting_what_is_kept(df, *args):
+        plan = df._jdf.queryExecution().withCachedData().toString()
+        kept.append(plan[plan.index("InMemoryRelation ["):].split("]")[0])
+        write_batch(df, *args)
+
+    monkeypatch.setattr(search, "write_batch", noting_what_is_kept)
+    _deliver(spark, src, "f1", SPEC_A)
+    search.start_daily_query_counts(_stream(spark, src), out, ck)
+    assert kept and not any(c in k for k in kept for c in ("anttypes", "id#", "arrived_at"))
+
+
+def test_daily_counts_of_records_with_nulls(spark, scratch_dir):
+    src, out, ck = (os.path.join(scratch_dir, x) for x in ("src", "out", "ck"))
+    # Made-up records: without a text, an arrival time or a day they are neither counted nor dropped.
+    no_arrival, no_day = (list(r) for r in _rows([("2024-03-09", "a", 1, 1.0, 0, 1), ("2024-03-01", "a", 1, 1.0, 0, 1)]))
+    no_arrival[4] = no_day[0] = None
+    rows = [*_rows(SPEC_A + [("2024-03-01", None, 1, 1.0, 5, 1), ("2024-03-01", "a", 1, 1.0, 5, 1)]),
+            tuple(no_arrival), tuple(no_day)]
+    spark.createDataFrame(rows, ACTION_LOG_SCHEMA).coalesce(1).write.parquet(os.path.join(src, "f1"))
+    search.start_daily_query_counts(_stream(spark, src), out, ck)
+    counts = {(r.dt.day, r.queryid): r.rows for r in search.daily_query_counts(spark, out).collect()}
+    assert counts == {(1, 97): 2, (1, 98): 1, (2, 98): 1}
+    assert [(r.dt.day, r.dropped) for r in search.dropped_late_records(spark, out).collect()] == [(1, 1)]
+    # the record without an arrival time still shows that its day was reached, which closes both days
+    assert {r.dt.day for r in search.final_daily_query_counts(spark, out).collect()} == {1, 2}
